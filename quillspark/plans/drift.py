@@ -332,18 +332,24 @@ def sink_psi_report_query(
     return read_psi_report(spark, path)
 
 
-def _base_edges(edges_table: DataFrame, keys: list[str], base_filter) -> DataFrame:
-    """Distinct stored edges as `keys..., base, feature, bins` for the selected partitions."""
+def _base_edges(edges_table: DataFrame, keys: list[str], base_filter) -> tuple[DataFrame, set]:
+    """Distinct stored edges as `keys..., base, feature, bins` for the selected partitions.
+
+    Also returns the `(keys..., base)` partitions where one feature has two different lists;
+    multi-partition jobs report and skip those partitions instead of guessing. Only the
+    conflicting partition keys reach the driver.
+    """
     rows = edges_table.where(base_filter).select(
         *[F.col(k) for k in keys],
         F.col("ds").alias("base"),
         F.col("feature_index").alias("feature"),
         F.col("quantiles").cast("array<double>").alias("bins"),
     ).distinct()
-    clashes = rows.groupBy(*keys, "base", "feature").count().where("count > 1").limit(20).collect()
-    if clashes:
-        raise scans.EdgeConflictError(f"conflicting stored edges: {[tuple(r)[:-1] for r in clashes]}")
-    return rows
+    clashes = (
+        rows.groupBy(*keys, "base", "feature").count().where("count > 1")
+        .select(*keys, "base").distinct().collect()
+    )
+    return rows, {tuple(r) for r in clashes}
 
 
 def _report_columns(psi: DataFrame, source: str | None = None) -> DataFrame:
@@ -375,6 +381,12 @@ def run_psi_all_sources(
     for s, w in failed.items():
         log.warning("drift report for source %s, month %s skipped: widths %s", s, ds, w)
     comps = comparison_months(ds, ds_start, ds_len)
+    edges, clashes = _base_edges(_edge_table(spark, tables_dir), ["source_name"], F.col("ds") == F.lit(int(ds)))
+    for source_name, _base in clashes:
+        if source_name in good:
+            del good[source_name]
+            failed[source_name] = "conflicting stored edges"
+            log.warning("drift report for source %s, month %s skipped: conflicting stored edges", source_name, ds)
     if not good or not comps:
         return spark.createDataFrame([], _report_schema()), failed
     runs = spark.createDataFrame(
@@ -386,9 +398,7 @@ def run_psi_all_sources(
     rows = rows.join(F.broadcast(runs.select("source", "width")), "source")
     long = long_features(rows, "width", keep=("source", "ds"))
     counts = long.groupBy("source", "feature", "ds", "value").agg(F.count(F.lit(1)).alias("n"))
-    edges = _base_edges(
-        _edge_table(spark, tables_dir), ["source_name"], F.col("ds") == F.lit(int(ds))
-    ).withColumnRenamed("source_name", "source")
+    edges = edges.withColumnRenamed("source_name", "source")
     psi = D.psi_for_runs(counts, runs.drop("width"), edges, keys=["source"])
     return _report_columns(psi), failed
 
@@ -442,11 +452,18 @@ def run_psi_backfill(
         widths.setdefault(int(r["ds"]), []).append((r["width"], r["rows"]))
     report: dict[int, object] = {}
     runs = []
+    edges, clashes = _base_edges(
+        _edge_table(spark, tables_dir), [],
+        (F.col("source_name") == F.lit(source_name)) & F.col("ds").isin(bases),
+    )
+    clashing = {int(b) for (b,) in clashes}
     for b in bases:
         comps = comparison_months(b, ds_start, ds_len)
         w = widths.get(b, [])
         if len(w) != 1:
             report[b] = f"width check failed: {sorted(w)}"
+        elif b in clashing:
+            report[b] = "conflicting stored edges"
         elif not comps:
             report[b] = "no comparison month"
         else:
@@ -462,11 +479,6 @@ def run_psi_backfill(
         long = long_features(rows, width)
         counts = long.groupBy("feature", "ds", "value").agg(F.count(F.lit(1)).alias("n"))
         counts_by_width.append((width, counts))
-    edges = _base_edges(
-        _edge_table(spark, tables_dir),
-        [],
-        (F.col("source_name") == F.lit(source_name)) & F.col("ds").isin([b for b, _c, _w in runs]),
-    )
     parts = []
     for width, counts in counts_by_width:
         sub = run_df.where(F.col("width") == width).drop("width")
