@@ -35,12 +35,18 @@ def slot_to_int(slot: Column) -> Column:
     return F.when((d > INT_MIN - 1.0) & (d < INT_MAX + 1.0), d.cast("int"))
 
 
-def slot_values(features: Column, width: Column | int, as_double: bool = False) -> Column:
-    """Exactly `width` parsed values per row: short rows are padded with NULL, extra slots ignored."""
+def padded_slots(features: Column, width: Column | int) -> Column:
+    """Exactly `width` raw slots: short rows padded with NULL, extra slots cut, NULL features all NULL."""
     width_col = width if isinstance(width, Column) else F.lit(width)
-    slots = split_slots(features)
+    slots = F.coalesce(split_slots(features), F.array().cast("array<string>"))
+    filler = F.array_repeat(F.lit(None).cast("string"), width_col)
+    return F.slice(F.concat(slots, filler), 1, width_col)
+
+
+def slot_values(features: Column, width: Column | int, as_double: bool = False) -> Column:
+    """Exactly `width` parsed values per row as an array (see `padded_slots`)."""
     parse = slot_to_double if as_double else slot_to_int
-    return F.transform(F.sequence(F.lit(0), width_col - 1), lambda i: parse(F.get(slots, i)))
+    return F.transform(padded_slots(features, width), parse)
 
 
 def feature_name(index: Column) -> Column:

@@ -57,9 +57,19 @@ def bin_shares(counts: DataFrame, period_col: str = "ds") -> DataFrame:
     )
 
 
-def _period_grid(pairs: DataFrame, periods: Sequence[int], period_col: str) -> DataFrame:
-    """Every (feature, bin) pair crossed with the literal period list, by exploding an array."""
-    return pairs.withColumn(period_col, F.explode(F.array(*[F.lit(p) for p in periods]).cast("array<bigint>")))
+def _lit_periods(periods: Sequence[int]) -> Column:
+    return F.array(*[F.lit(int(p)) for p in periods]).cast("array<bigint>")
+
+
+def _shares_by_bin(shares: DataFrame, keys: Sequence[str], period_col: str) -> DataFrame:
+    """One row per (keys, feature, bin) with a map from period to that bin's share.
+
+    Reading every share of a bin from one grouped row keeps the drift report a single linear
+    plan: the shares are computed once, with no self-join.
+    """
+    return shares.groupBy(*keys, "feature", "bin").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(period_col), F.col("ratio")))).alias("_m")
+    )
 
 
 def pivot_bin_shares(
@@ -69,24 +79,25 @@ def pivot_bin_shares(
 
     The share is NULL where the bin has no rows in that period or the period has no rows.
     """
-    pairs = shares.select("feature", "bin").distinct()
-    grid = _period_grid(pairs, periods, period_col)
-    present = shares.select("feature", "bin", period_col, "ratio")
-    return grid.join(present, ["feature", "bin", period_col], "left")
+    g = _shares_by_bin(shares, [], period_col)
+    return g.select("feature", "bin", F.explode(_lit_periods(periods)).alias(period_col), "_m").select(
+        "feature", "bin", period_col, F.try_element_at("_m", F.col(period_col)).alias("ratio")
+    )
+
+
+def _term(a: Column, e: Column) -> Column:
+    return (a - e) * F.ln(a / e)
 
 
 def psi_terms(
     shares: DataFrame, base: int, comparisons: Sequence[int], period_col: str = "ds"
 ) -> DataFrame:
     """`(a - e) * ln(a / e)` per (feature, bin, comparison period); NULL when either share is NULL."""
-    pivot = pivot_bin_shares(shares, [base, *comparisons], period_col)
-    base_share = pivot.where(F.col(period_col) == base).select("feature", "bin", F.col("ratio").alias("a"))
-    comp_share = pivot.where(F.col(period_col).isin(list(comparisons))).select(
-        "feature", "bin", period_col, F.col("ratio").alias("e")
-    )
-    a, e = F.col("a"), F.col("e")
-    return comp_share.join(base_share, ["feature", "bin"], "left").select(
-        "feature", "bin", period_col, ((a - e) * F.ln(a / e)).alias("term")
+    g = _shares_by_bin(shares, [], period_col)
+    a = F.try_element_at("_m", F.lit(int(base)).cast("bigint"))
+    e = F.try_element_at("_m", F.col(period_col))
+    return g.select("feature", "bin", "_m", F.explode(_lit_periods(comparisons)).alias(period_col)).select(
+        "feature", "bin", period_col, _term(a, e).alias("term")
     )
 
 
@@ -136,8 +147,8 @@ def psi_for_runs(
     `value_counts` holds `keys..., feature, period, value, n` (rows per distinct value).
     `runs` holds `keys..., base, comparisons` with one row per run; `edges` holds
     `keys..., base, feature, bins` (a feature without a row is all `Missing`).
-    Returns `keys..., base, feature, period, psi` with one row per base feature and comparison
-    period, NULL where no bin is shared or the period has no rows.
+    Returns `keys..., base, feature, period, psi` with one row per feature of the run and
+    comparison period, NULL where no bin is shared or the period has no rows.
 
     A period's counts fan out to every run that reads it; runs are few and the counts are
     already reduced to distinct values, so the fan-out stays small.
@@ -153,21 +164,11 @@ def psi_for_runs(
     counts = binned.groupBy(*k, "base", "feature", period_col, "bin").agg(F.sum("n").alias("cnt"))
     total = F.sum("cnt").over(Window.partitionBy(*k, "base", "feature", period_col))
     shares = counts.withColumn("ratio", F.col("cnt") / total)
-    base_sh = shares.where(F.col(period_col) == F.col("base")).select(
-        *k, "base", "feature", "bin", F.col("ratio").alias("a")
-    )
-    comp_sh = shares.where(F.col(period_col) != F.col("base")).select(
-        *k, "base", "feature", period_col, "bin", F.col("ratio").alias("e")
-    )
-    a, e = F.col("a"), F.col("e")
-    psi = (
-        comp_sh.join(base_sh, [*k, "base", "feature", "bin"])
-        .groupBy(*k, "base", "feature", period_col)
-        .agg(F.sum((a - e) * F.ln(a / e)).alias("psi"))
-    )
-    grid = (
-        base_sh.select(*k, "base", "feature").distinct()
-        .join(runs.select(*k, "base", "comparisons"), [*k, "base"])
-        .select(*k, "base", "feature", F.explode("comparisons").alias(period_col))
-    )
-    return grid.join(psi, [*k, "base", "feature", period_col], "left")
+    g = _shares_by_bin(shares, [*k, "base"], period_col)
+    comps = bounded_broadcast(runs.select(*k, "base", "comparisons"))
+    a = F.try_element_at("_m", F.col("base"))
+    e = F.try_element_at("_m", F.col(period_col))
+    terms = g.join(comps, [*k, "base"]).select(
+        *k, "base", "feature", "_m", F.explode("comparisons").alias(period_col)
+    ).select(*k, "base", "feature", period_col, _term(a, e).alias("term"))
+    return terms.groupBy(*k, "base", "feature", period_col).agg(F.sum("term").alias("psi"))

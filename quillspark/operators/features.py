@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillspark.functions.packed import feature_name, slot_count, slot_values, split_slots
+from quillspark.functions.packed import feature_name, padded_slots, slot_count, slot_to_double, slot_to_int, split_slots
 from quillspark.session import bounded_broadcast
 
 
@@ -59,8 +59,8 @@ def modal_width(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 def expand_feature_columns(df: DataFrame, width: int, keep: Sequence[str] = ("ds",)) -> DataFrame:
     """Wide form: slot `i` becomes the integer column `num{i}` for `i < width`."""
-    values = slot_values(F.col("features"), width)
-    return df.select(*keep, *[values[i].alias(f"num{i}") for i in range(width)])
+    slots = split_slots(F.col("features"))
+    return df.select(*keep, *[slot_to_int(F.get(slots, i)).alias(f"num{i}") for i in range(width)])
 
 
 def unpivot_wide(df: DataFrame, id_cols: Sequence[str], feature_cols: Sequence[str]) -> DataFrame:
@@ -80,9 +80,9 @@ def long_features(
     rows; slots past the end of a short row and junk slots give NULL values.
     """
     width_col = F.col(width) if isinstance(width, str) else F.lit(width)
-    values = slot_values(F.col("features"), width_col, as_double=as_double)
-    exploded = df.select(*keep, F.posexplode(values).alias("idx", "value"))
-    return exploded.select(*keep, feature_name(F.col("idx")).alias("feature"), "value")
+    exploded = df.select(*keep, F.posexplode(padded_slots(F.col("features"), width_col)).alias("idx", "slot"))
+    parse = slot_to_double if as_double else slot_to_int
+    return exploded.select(*keep, feature_name(F.col("idx")).alias("feature"), parse(F.col("slot")).alias("value"))
 
 
 def long_features_by_partition(

@@ -554,33 +554,40 @@ def psi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSI of each month against the month before, per source and feature.
 
     Edges come from the earlier month's own exact deciles, at the earlier month's modal width.
-    All (source, month) pairs are computed in one pass.
+    The per-partition width histogram (one row per month, source and width) is the only thing
+    collected; the table is then scanned once, its value counts are checkpointed, and every
+    (source, month) pair is computed from them in one pass.
     """
+    from quillspark.functions.dates import add_months_to_key
+    from quillspark.session import checkpointed
+
     snaps = _snapshots(spark, tables_dir)
-    widths = modal_width(snaps, ["ds", "source"])
-    # Pair each month with the month before it; both must have rows.
-    prev_month = F.date_format(
-        F.add_months(F.to_date(F.col("ds").cast("string"), "yyyyMM"), -1), "yyyyMM"
-    ).cast("bigint")
-    months = snaps.select("ds", "source").distinct()
-    pairs = (
-        months.withColumn("base", prev_month)
-        .join(months.select(F.col("ds").alias("base"), "source"), ["base", "source"])
-        .join(widths.select(F.col("ds").alias("base"), "source", "width"), ["base", "source"])
-    )
-    pairs = bounded_broadcast(pairs)
-    # Each row is read at the width of the month that uses it as base and the month after it.
-    uses = pairs.select("source", F.col("base").alias("ds"), "width").unionByName(
-        pairs.select("source", "ds", "width")
+    hist: dict[tuple, list] = {}
+    for r in width_histogram(snaps, ["ds", "source"]).collect():
+        hist.setdefault((int(r["ds"]), r["source"]), []).append((-r["rows"], r["width"]))
+    modal = {k: min(v)[1] for k, v in hist.items()}
+    pairs = []
+    for (ds, source), width in sorted(modal.items()):
+        nxt = add_months_to_key(ds, 1)
+        if (nxt, source) in modal:
+            pairs.append((source, width, ds, nxt))
+    if not pairs:
+        return spark.createDataFrame([], "source string, feature string, ds bigint, psi_score double")
+    pair_df = spark.createDataFrame(pairs, "source string, width int, base bigint, ds bigint")
+    uses = pair_df.select("source", "width", F.col("base").alias("ds")).unionByName(
+        pair_df.select("source", "width", "ds")
     ).distinct()
     rows = snaps.join(bounded_broadcast(uses), ["source", "ds"])
-    long = long_features(rows, "width", keep=("source", "ds", "width"))
-    counts = long.groupBy("source", "width", "feature", "ds", "value").agg(F.count(F.lit(1)).alias("n"))
+    long = long_features(rows, "width", keep=("source", "width", "ds"))
+    counts = checkpointed(
+        long.groupBy("source", "width", "feature", "ds", "value").agg(F.count(F.lit(1)).alias("n"))
+    )
     base_counts = counts.join(
-        pairs.select("source", F.col("base").alias("ds"), "width"), ["source", "ds", "width"]
+        F.broadcast(pair_df.select("source", "width", F.col("base").alias("ds")).distinct()),
+        ["source", "width", "ds"],
     )
     edges = edges_from_value_counts(base_counts, ["source", "width", "ds", "feature"], count_col="n")
-    runs = pairs.groupBy("source", "width", "base").agg(F.collect_list("ds").alias("comparisons"))
+    runs = pair_df.groupBy("source", "width", "base").agg(F.collect_list("ds").alias("comparisons"))
     psi = D.psi_for_runs(
         counts,
         runs,
@@ -588,4 +595,3 @@ def psi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         keys=["source", "width"],
     )
     return psi.select("source", "feature", "ds", F.col("psi").alias("psi_score"))
-

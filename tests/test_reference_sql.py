@@ -3,6 +3,7 @@
 import pytest
 
 from quillspark.plans import calendar, chat, corpus, drift, metrics, model, quantiles
+from quillspark.streaming import drift_stream
 from tests.oracle import assert_same_rows, sql_file
 
 QUERIES = {
@@ -56,6 +57,7 @@ try:
         "psi_all_sources": drift.psi_all_sources, "top_drift_features": drift.top_drift_features,
         "psi_backfill": drift.psi_backfill, "psi_month_over_month": drift.psi_month_over_month,
         "quantile_backfill": quantiles.quantile_backfill, "snapshot_ingest": quantiles.snapshot_ingest,
+        "drift_stream": drift_stream.drift_stream,
     })
 except AttributeError:
     pass
