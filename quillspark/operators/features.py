@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillspark.functions.packed import feature_name, padded_slots, slot_count, slot_to_double, slot_to_int, split_slots
 from quillspark.session import bounded_broadcast
@@ -85,16 +86,30 @@ def long_features(
     return exploded.select(*keep, feature_name(F.col("idx")).alias("feature"), parse(F.col("slot")).alias("value"))
 
 
+def partition_widths(df: DataFrame, part_cols: Sequence[str] = ("ds", "source")) -> DataFrame:
+    """Modal width of every partition as a small literal table.
+
+    The histogram has one row per partition and width, so it is collected as metadata; the
+    returned frame holds one row per partition and can be broadcast without a size probe.
+    """
+    spark = df.sparkSession
+    best: dict[tuple, tuple] = {}
+    for r in width_histogram(df, part_cols).collect():
+        key = tuple(r[c] for c in part_cols)
+        cand = (-r["rows"], r["width"])
+        if key not in best or cand < best[key]:
+            best[key] = cand
+    schema = T.StructType([*[df.schema[c] for c in part_cols], T.StructField("width", T.IntegerType())])
+    return spark.createDataFrame([(*k, int(v[1])) for k, v in best.items()], schema)
+
+
 def long_features_by_partition(
     df: DataFrame,
     part_cols: Sequence[str] = ("ds", "source"),
     keep: Sequence[str] = ("ds", "source"),
     as_double: bool = False,
 ) -> DataFrame:
-    """Long form where each `(ds, source)` partition uses its own modal width.
-
-    The width table has one row per partition, so it is broadcast after a size check.
-    """
-    widths = bounded_broadcast(modal_width(df, part_cols))
+    """Long form where each `(ds, source)` partition uses its own modal width."""
+    widths = F.broadcast(partition_widths(df, part_cols))
     joined = df.join(widths, list(part_cols), "inner")
     return long_features(joined, "width", keep=keep, as_double=as_double)

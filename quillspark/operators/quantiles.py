@@ -53,28 +53,23 @@ def edges_from_value_counts(
     ranked = counts.select(
         *group_cols,
         value_col,
-        nonnull.alias("c"),
-        F.sum(nonnull).over(running).alias("cum"),
-        F.sum(nonnull).over(by_group).alias("n"),
+        F.sum(nonnull).over(running).alias("_cum"),
+        (F.sum(nonnull).over(running) - nonnull).alias("_before"),
+        F.sum(nonnull).over(by_group).alias("_n"),
     )
-    # Ranks 1..9 this value occupies: ceil(k*n/bins) falls in (cum - c, cum].
-    hits = F.filter(
-        F.sequence(F.lit(1), F.lit(bins - 1)),
-        lambda k: ((k * F.col("n") + (bins - 1)) / bins).cast("bigint").between(
-            F.col("cum") - F.col("c") + 1, F.col("cum")
+    # This value holds ranks _before+1 .. _cum. Edge k sits at rank ceil(k*n/bins), so the edges it
+    # supplies are k = floor(bins*_before/n) + 1 .. floor(bins*_cum/n), clipped to 1 .. bins-1.
+    k_lo = F.greatest(F.expr(f"({bins} * _before) div _n") + 1, F.lit(1))
+    k_hi = F.least(F.expr(f"({bins} * _cum) div _n"), F.lit(bins - 1))
+    hits = F.when(
+        F.col(value_col).isNotNull() & (F.col("_n") > 0) & (k_lo <= k_hi),
+        F.transform(
+            F.sequence(k_lo, k_hi),
+            lambda k: F.struct(k.alias("k"), F.col(value_col).cast("double").alias("v")),
         ),
     )
-    found = ranked.select(
-        *group_cols,
-        F.when(
-            F.col(value_col).isNotNull() & (F.size(hits) > 0),
-            F.transform(hits, lambda k: F.struct(k.alias("k"), F.col(value_col).cast("double").alias("v"))),
-        ).alias("hits"),
-    )
-    return found.groupBy(*group_cols).agg(
-        F.transform(
-            F.array_sort(F.flatten(F.collect_list("hits"))), lambda s: s["v"]
-        ).alias(out_col)
+    return ranked.groupBy(*group_cols).agg(
+        F.transform(F.array_sort(F.flatten(F.collect_list(hits))), lambda s: s["v"]).alias(out_col)
     )
 
 

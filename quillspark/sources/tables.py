@@ -75,6 +75,20 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores over all of them.
+
+    A table stored as one file with one row group is read by a single task, and everything up
+    to the first shuffle (parsing, exploding) would run on one core. Large inputs split into many
+    tasks already and are returned unchanged. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read `<tables_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
