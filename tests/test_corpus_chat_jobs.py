@@ -134,16 +134,22 @@ def test_psi_backfill_matches_single_jobs(spark, sf):
         assert _rounded(got) == _rounded(single)
 
 
+def _deliver(df, folder, prefix):
+    """Write `df` and move every part file into `folder` as `<prefix>_<i>.parquet`, as an arrival."""
+    staging = folder / f"_{prefix}"
+    df.write.parquet(str(staging))
+    for i, part in enumerate(sorted(staging.glob("*.parquet"))):
+        os.rename(part, folder / f"{prefix}_{i}.parquet")
+
+
 def test_drift_stream_equals_batch_and_resumes(spark, sf, tmp_path):
     src = tmp_path / "arrivals"
     src.mkdir()
     snaps = chat.table(spark, sf, "feature_snapshots").where("source = 'geo'")
-    snaps.where("ds <= 202406").write.parquet(str(src / "part1"))
-    os.rename(next((src / "part1").glob("*.parquet")), src / "feature_snapshots_1.parquet")
+    _deliver(snaps.where("ds <= 202406"), src, "feature_snapshots_1")
     state = str(tmp_path / "state")
     drift_stream.drift_stream(spark, sf, 202401, "geo", state, str(src))
-    snaps.where("ds > 202406").write.parquet(str(src / "part2"))
-    os.rename(next((src / "part2").glob("*.parquet")), src / "feature_snapshots_2.parquet")
+    _deliver(snaps.where("ds > 202406"), src, "feature_snapshots_2")
     streamed = drift_stream.drift_stream(spark, sf, 202401, "geo", state, str(src))
     months = sorted(r["ds"] for r in snaps.where("ds > 202401").select("ds").distinct().collect())
     from quillspark.functions.dates import add_months_to_key
