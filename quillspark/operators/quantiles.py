@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillspark.functions.buckets import order_bucket
+from quillspark.session import checkpointed
+
 # Nine edges (0.1 .. 0.9) per feature, and the sketch's relative rank error.
 N_BINS = 10
 RELATIVE_ERROR = 1e-4
@@ -29,13 +32,29 @@ def exact_edges(
     `n` counts the group's non-NULL values, repeats included. Edges are observed values and
     repeats are kept. A group whose values are all NULL gets an empty list.
 
-    Values are first counted per (group, value), so the ranking window sorts distinct values, not
-    rows, and each group's prefix sum runs in one task over at most its distinct values.
+    Values are first counted per (group, value), so repeats of a value cost one row however
+    common it is; the ranking then works on distinct values (see `edges_from_value_counts`).
     """
     counts = value_counts(long_df, group_cols, value_col)
     return edges_from_value_counts(counts, group_cols, value_col, "cnt", bins, out_col)
 
 
+def _supplied_edges(before: Column, upto: Column, n: Column, bins: int) -> tuple[Column, Column]:
+    """First and last edge number held by ranks `before+1 .. upto` of `n`, clipped to 1 .. bins-1.
+
+    Edge k sits at rank ceil(k*n/bins), so the ranks hold k = floor(bins*before/n) + 1 ..
+    floor(bins*upto/n).
+    """
+    k_lo = F.greatest(_floor_div(F.lit(bins) * before, n) + 1, F.lit(1))
+    k_hi = F.least(_floor_div(F.lit(bins) * upto, n), F.lit(bins - 1))
+    return k_lo.cast("int"), k_hi.cast("int")
+
+
+def _floor_div(x: Column, n: Column) -> Column:
+    """Exact `x div n` of non-negative integers: the remainder is taken off before dividing."""
+    return ((x - F.pmod(x, n)) / n).cast("bigint")
+
+
 def edges_from_value_counts(
     counts: DataFrame,
     group_cols: Sequence[str],
@@ -44,32 +63,60 @@ def edges_from_value_counts(
     bins: int = N_BINS,
     out_col: str = "edges",
 ) -> DataFrame:
-    """Exact rank-rule edges from pre-counted `(group..., value, count)` rows (see `exact_edges`)."""
+    """Exact rank-rule edges from pre-counted `(group..., value, count)` rows (see `exact_edges`).
+
+    A group's values are cut into order-preserving buckets (`order_bucket`). Bucket totals, one
+    small row per (group, bucket), give each bucket the number of values below it; only the few
+    buckets that hold an edge rank are then sorted, each in its own task. No group, however many
+    rows or distinct values it has, is ranked in one task, and nothing is broadcast. The counts
+    are checkpointed (eagerly), since three branches read them.
+    """
+    g = list(group_cols)
     nonnull = F.when(F.col(value_col).isNotNull(), F.col(count_col)).otherwise(F.lit(0))
-    by_group = Window.partitionBy(*group_cols)
-    running = by_group.orderBy(F.col(value_col).asc_nulls_first()).rowsBetween(
+    # Read three times below (bucket totals, ranking, group list): stored once in the shared
+    # checkpoint folder so the input is scanned and counted once.
+    keyed = checkpointed(
+        counts.select(*g, value_col, nonnull.alias("_c"), order_bucket(F.col(value_col)).alias("_b"))
+    )
+
+    blocks = keyed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
+    lower = Window.partitionBy(*g).orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    blocks = blocks.select(
+        *g,
+        "_b",
+        "_bc",
+        (F.sum("_bc").over(lower) - F.col("_bc")).alias("_start"),
+        F.sum("_bc").over(Window.partitionBy(*g)).alias("_n"),
+    )
+    b_lo, b_hi = _supplied_edges(F.col("_start"), F.col("_start") + F.col("_bc"), F.col("_n"), bins)
+    wanted = blocks.where((F.col("_n") > 0) & (F.col("_bc") > 0) & (b_lo <= b_hi)).select(
+        *g, "_b", "_start", "_n"
+    )
+
+    inside = Window.partitionBy(*g, "_b").orderBy(F.col(value_col).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = counts.select(
-        *group_cols,
-        value_col,
-        F.sum(nonnull).over(running).alias("_cum"),
-        (F.sum(nonnull).over(running) - nonnull).alias("_before"),
-        F.sum(nonnull).over(by_group).alias("_n"),
+    ranked = (
+        keyed.where(F.col(value_col).isNotNull())
+        .join(wanted, [*g, "_b"])
+        .select(*g, value_col, "_n", (F.col("_start") + F.sum("_c").over(inside)).alias("_cum"), "_c")
     )
-    # This value holds ranks _before+1 .. _cum. Edge k sits at rank ceil(k*n/bins), so the edges it
-    # supplies are k = floor(bins*_before/n) + 1 .. floor(bins*_cum/n), clipped to 1 .. bins-1.
-    k_lo = F.greatest(F.expr(f"({bins} * _before) div _n") + 1, F.lit(1))
-    k_hi = F.least(F.expr(f"({bins} * _cum) div _n"), F.lit(bins - 1))
-    hits = F.when(
-        F.col(value_col).isNotNull() & (F.col("_n") > 0) & (k_lo <= k_hi),
+    k_lo, k_hi = _supplied_edges(F.col("_cum") - F.col("_c"), F.col("_cum"), F.col("_n"), bins)
+    hits = ranked.where(k_lo <= k_hi).select(
+        *g,
         F.transform(
             F.sequence(k_lo, k_hi),
             lambda k: F.struct(k.alias("k"), F.col(value_col).cast("double").alias("v")),
-        ),
+        ).alias("_hits"),
+    )
+    found = hits.groupBy(*g).agg(
+        F.transform(F.array_sort(F.flatten(F.collect_list("_hits"))), lambda s: s["v"]).alias(out_col)
     )
-    return ranked.groupBy(*group_cols).agg(
-        F.transform(F.array_sort(F.flatten(F.collect_list(hits))), lambda s: s["v"]).alias(out_col)
+    groups = blocks.select(*g).distinct()
+    return groups.join(found, g, "left").select(
+        *g, F.coalesce(F.col(out_col), F.array().cast("array<double>")).alias(out_col)
     )
 
 

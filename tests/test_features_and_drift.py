@@ -47,6 +47,33 @@ def test_exact_edges_rank_rule(spark):
     assert got["h"] == [1.0, 1.0, 5.0, 5.0, 5.0, 5.0, 5.0, 5.0, 5.0]
 
 
+def _brute_edges(values, bins=10):
+    vals = sorted(v for v in values if v is not None)
+    n = len(vals)
+    return [float(vals[-(-k * n // bins) - 1]) for k in range(1, bins)] if n else []
+
+
+def test_exact_edges_match_brute_force_ranks(spark):
+    import random
+
+    rnd = random.Random(7)
+    groups = {
+        "wide": [rnd.uniform(-1e9, 1e9) for _ in range(3000)],
+        "ints": [float(rnd.randint(-50, 50)) for _ in range(2000)] + [None] * 40,
+        "hot": [0.0] * 1500 + [rnd.choice([1e-6, 2.0**40, -3.5]) for _ in range(500)],
+        "tiny": [rnd.uniform(0, 1e-300) for _ in range(700)],
+        "one": [42.0],
+        "nulls": [None, None],
+        "pow2": [2.0**k for k in range(-60, 60)] + [-(2.0**k) for k in range(-60, 60)],
+    }
+    rows = [(name, v) for name, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "feature string, value double").repartition(5)
+    got = {r["feature"]: r["edges"] for r in exact_edges(df, ["feature"]).collect()}
+    assert set(got) == set(groups)
+    for name, vals in groups.items():
+        assert got[name] == _brute_edges(vals), name
+
+
 def test_approx_edges_within_rank_bound(spark):
     values = [(i * 7919) % 1000 for i in range(3000)]
     df = spark.createDataFrame([("f", v) for v in values], "feature string, value int")
