@@ -9,7 +9,7 @@ from quillspark.operators import model as MD
 from quillspark.operators import sparse as S
 from quillspark.plans.common import table
 from quillspark.plans.metrics import evaluation_report
-from quillspark.session import scratch_path
+from quillspark.session import checkpointed, scratch_path
 
 SEED = 42
 
@@ -39,7 +39,8 @@ def kv_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_of(samples: DataFrame) -> DataFrame:
-    return S.feature_vocabulary(S.parse_kv_features(training_rows(samples)))
+    """The training vocabulary, stored once in the checkpoint folder: every later step reads it."""
+    return checkpointed(S.feature_vocabulary(S.parse_kv_features(training_rows(samples))))
 
 
 def feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,15 +81,15 @@ def train_classifier(
     bundle, held = fit_bundle(spark, tables_dir, seed)
     path = bundle_path or scratch_path(spark, "model_bundle")
     bundle.save(path)
-    scored = bundle.model.transform(held).select(
-        "row_id", F.col("label").cast("int").alias("label"),
-        MD.vector_to_array(F.col("probability"))[1].alias("score"),
-    )
-    return scored
+    return bundle.predict(held).select("row_id", F.col("label").cast("int").alias("label"), "score")
 
 
 def early_stopping_rounds(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Validation AUC of every boosting round and the round chosen (patience 100)."""
+    """Validation AUC of every boosting round and the round chosen (patience 100).
+
+    The chosen model is the first `round` trees of the fitted ensemble, which is what a refit to
+    that round gives.
+    """
     bundle, _held = fit_bundle(spark, tables_dir, seed)
     rows = [(r, a, r == bundle.rounds) for r, a in enumerate(bundle.validation_auc, start=1)]
     return spark.createDataFrame(rows, "round int, validation_auc double, chosen boolean")

@@ -33,3 +33,25 @@ def test_training_scores_and_reloaded_bundle(spark, sf, tmp_path):
     assert auc > 0.6
     per_id = first.groupBy("row_id").agg(F.countDistinct("score").alias("n"))
     assert per_id.where("n > 1").count() == 0
+
+
+def test_tree_prefix_scores_equal_a_refit(spark):
+    # Small made-up samples: key "a" separates the labels, "b" is noise.
+    rows = [(i, f"a:{i % 7} b:{(i * 13) % 5}", int(i % 7 > 3)) for i in range(400)]
+    df = spark.createDataFrame(rows, "row_id bigint, libsvm_feature string, label int")
+    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "key string, idx int")
+    vec = MD.as_ml_vectors(MD.sparse_vectors(df, vocab, keep=("label",)))
+    six = MD._classifier(6, 42).fit(vec)
+    three = MD._classifier(3, 42).fit(vec)
+    prefix = MD.ModelBundle(six, vocab, 3, []).predict(vec).select("row_id", "score")
+    refit = MD.ModelBundle(three, vocab, 3, []).predict(vec).select("row_id", "score")
+    a = sorted((r["row_id"], round(r["score"], 12)) for r in prefix.collect())
+    b = sorted((r["row_id"], round(r["score"], 12)) for r in refit.collect())
+    assert a == b
+    # The margin formula gives Spark's own probability when every tree is used.
+    full = MD.ModelBundle(six, vocab, 6, []).predict(vec).select("row_id", "score")
+    scored, cols = MD.tree_margins(six, vec)
+    mine = scored.select("row_id", MD.class1_probability(sum(cols[1:], cols[0])).alias("score"))
+    c = sorted((r["row_id"], round(r["score"], 12)) for r in full.collect())
+    d = sorted((r["row_id"], round(r["score"], 12)) for r in mine.collect())
+    assert c == d
