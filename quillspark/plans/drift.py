@@ -43,6 +43,8 @@ from quillspark.sources.sinks import read_psi_report, sink_psi_report
 FEATURE_BATCH = 16
 # Rows the quick width check of the drift job looks at.
 WIDTH_SAMPLE_ROWS = 1000
+# Decimals at which PSI scores are compared when features are ranked.
+RANK_DECIMALS = 12
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,9 +422,15 @@ def psi_all_sources(
 def top_drift_features(
     spark, tables_dir, ds=DEFAULT_DS, ds_start=DEFAULT_DS_START, ds_len=DEFAULT_DS_LEN, k: int = 5
 ) -> DataFrame:
-    """The `k` features with the highest PSI per source and comparison month."""
+    """The `k` features with the highest PSI per source and comparison month.
+
+    Scores are compared at 12 decimals, so features with equal drift rank by name whatever order
+    the sums were added in.
+    """
     rows, _failed = run_psi_all_sources(spark, tables_dir, ds, ds_start, ds_len)
-    w = Window.partitionBy("source", "psi_between").orderBy(F.desc("psi_score"), F.asc("feature_index"))
+    w = Window.partitionBy("source", "psi_between").orderBy(
+        F.desc(F.round("psi_score", RANK_DECIMALS)), F.asc("feature_index")
+    )
     ranked = rows.where(F.col("psi_score").isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
         "source", "psi_between", F.col("rank").cast("int"), "feature_index", "psi_score"
