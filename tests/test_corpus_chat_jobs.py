@@ -168,3 +168,88 @@ def test_enrich_stream_equals_batch(spark, sf, tmp_path):
     full = chat.llm_job(spark, sf)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, full.collect()))
     assert again.count() == full.count()
+
+
+def test_chat_request_json_round_trips_every_input(spark, sf):
+    import json
+
+    bodies = {r["prompt_id"]: r["body"] for r in chat.chat_request_json(spark, sf, model="chat-model").collect()}
+    inputs = {
+        r["prompt_id"]: r["input_dimension"]
+        for r in chat.table(spark, sf, "prompt_inputs").where(F.col("input_dimension").isNotNull()).collect()
+    }
+    assert set(bodies) == set(inputs)
+    for pid, text in inputs.items():
+        assert json.loads(bodies[pid]) == {
+            "model": "chat-model",
+            "search_info": True,
+            "messages": [{"role": "user", "content": text}],
+        }
+
+
+def test_corpus_stream_pack_equals_batch_blocks(spark, sf, tmp_path):
+    from quillspark.plans import corpus
+    from quillspark.streaming import corpus_stream
+
+    src = tmp_path / "arrivals"
+    src.mkdir()
+    lines = chat.table(spark, sf, "text_corpus")
+    # Two arrivals, the second holding documents that sort before many of the first.
+    _deliver(lines.where(F.col("doc_id") % 2 == 1), src, "text_corpus_1")
+    state = str(tmp_path / "state")
+    corpus_stream.corpus_stream_pack(spark, sf, state, str(src))
+    _deliver(lines.where(F.col("doc_id") % 2 == 0), src, "text_corpus_2")
+    streamed = corpus_stream.corpus_stream_pack(spark, sf, state, str(src))
+    batch = corpus.corpus_job(spark, sf, str(tmp_path / "batch"))
+    key = ["split", "pack_group", "block_no", "input_ids"]
+    a = sorted(tuple(r) for r in streamed.select(*key).collect())
+    b = sorted(tuple(r) for r in batch.select(*key).collect())
+    assert a == b and len(a) > 0
+
+
+def _slot_value(slot):
+    import re
+
+    s = slot.strip(" ") if slot is not None else None
+    if s is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?", s):
+        return None
+    d = float(s)
+    return int(d) if -2147483649 < d < 2147483648 else None
+
+
+def test_quantile_refresh_recomputes_exactly_the_stale_partitions(spark, sf, tmp_path):
+    import datetime as dt
+
+    as_of = "2025-03-01 00:00:00"
+    cutoff = dt.datetime(2025, 3, 1)
+    got = quantiles.quantile_refresh_late_rows(spark, sf, as_of, str(tmp_path / "store"))
+    got_edges = {(r["ds"], r["source_name"], r["feature_index"]): list(r["quantiles"]) for r in got.collect()}
+
+    rows = [r for r in chat.table(spark, sf, "feature_snapshots").collect() if r["etl_time"] <= cutoff]
+    parts = {}
+    for r in rows:
+        parts.setdefault((r["ds"], r["source"]), []).append(r)
+    want = {}
+    for (ds, source), prs in parts.items():
+        y, m = divmod(ds, 100)
+        m += 2
+        y, m = (y + 1, m - 12) if m > 12 else (y, m)
+        if not any(r["etl_time"] > dt.datetime(y, m, 1) for r in prs):
+            continue
+        widths = {len(r["features"].split("_")) for r in prs if r["features"] is not None}
+        if len(widths) != 1:
+            continue
+        (w,) = widths
+        for i in range(w):
+            vals = []
+            for r in prs:
+                slots = r["features"].split("_") if r["features"] is not None else []
+                vals.append(_slot_value(slots[i]) if i < len(slots) else None)
+            want[(ds, source, f"num{i}")] = _brute_edges(vals)
+    assert got_edges == want and len(want) > 0
+
+
+def _brute_edges(values, bins=10):
+    vals = sorted(v for v in values if v is not None)
+    n = len(vals)
+    return [float(vals[-(-k * n // bins) - 1]) for k in range(1, bins)] if n else []
