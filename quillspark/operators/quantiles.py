@@ -62,6 +62,7 @@ def edges_from_value_counts(
     count_col: str = "cnt",
     bins: int = N_BINS,
     out_col: str = "edges",
+    store: bool = True,
 ) -> DataFrame:
     """Exact rank-rule edges from pre-counted `(group..., value, count)` rows (see `exact_edges`).
 
@@ -69,15 +70,16 @@ def edges_from_value_counts(
     small row per (group, bucket), give each bucket the number of values below it; only the few
     buckets that hold an edge rank are then sorted, each in its own task. No group, however many
     rows or distinct values it has, is ranked in one task, and nothing is broadcast. The counts
-    are checkpointed (eagerly), since three branches read them.
+    are checkpointed (eagerly), since three branches read them; a caller whose counts are already
+    stored passes `store=False`.
     """
     g = list(group_cols)
     nonnull = F.when(F.col(value_col).isNotNull(), F.col(count_col)).otherwise(F.lit(0))
     # Read three times below (bucket totals, ranking, group list): stored once in the shared
     # checkpoint folder so the input is scanned and counted once.
-    keyed = checkpointed(
-        counts.select(*g, value_col, nonnull.alias("_c"), order_bucket(F.col(value_col)).alias("_b"))
-    )
+    keyed = counts.select(*g, value_col, nonnull.alias("_c"), order_bucket(F.col(value_col)).alias("_b"))
+    if store:
+        keyed = checkpointed(keyed)
 
     blocks = keyed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
     lower = Window.partitionBy(*g).orderBy(F.col("_b").asc_nulls_first()).rowsBetween(

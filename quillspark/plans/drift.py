@@ -594,7 +594,9 @@ def psi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.broadcast(pair_df.select("source", "width", F.col("base").alias("ds")).distinct()),
         ["source", "width", "ds"],
     )
-    edges = edges_from_value_counts(base_counts, ["source", "width", "ds", "feature"], count_col="n")
+    edges = edges_from_value_counts(
+        base_counts, ["source", "width", "ds", "feature"], count_col="n", store=False
+    )
     runs = pair_df.groupBy("source", "width", "base").agg(F.collect_list("ds").alias("comparisons"))
     psi = D.psi_for_runs(
         counts,
