@@ -113,3 +113,75 @@ def long_features_by_partition(
     widths = F.broadcast(partition_widths(df, part_cols))
     joined = df.join(widths, list(part_cols), "inner")
     return long_features(joined, "width", keep=keep, as_double=as_double)
+
+
+def slot_value_counts(
+    df: DataFrame, part_cols: Sequence[str] = ("ds", "source"), as_double: bool = False
+) -> DataFrame:
+    """Rows per (partition, row width `w`, slot index `idx`, parsed `value`): `n`, from one pass.
+
+    Every slot of every row is counted at the row's own width, so the width of each partition can
+    be chosen afterwards from this compact table (see `modal_widths_of` and `counts_at_width`)
+    instead of from a second scan. Rows with NULL features appear once with `w` and `idx` NULL.
+    """
+    slots = split_slots(F.col("features"))
+    width = F.when(F.col("features").isNotNull(), F.size(slots))
+    exploded = df.select(*part_cols, width.alias("w"), F.posexplode_outer(slots).alias("idx", "slot"))
+    parse = slot_to_double if as_double else slot_to_int
+    return exploded.groupBy(*part_cols, "w", "idx", parse(F.col("slot")).alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def modal_widths_of(slot_counts: DataFrame, part_cols: Sequence[str] = ("ds", "source")) -> dict[tuple, int]:
+    """Most common row width of every partition (ties: the smaller) from `slot_value_counts`.
+
+    Slot 0 exists in every non-NULL row, so its counts are the rows per width; only this
+    histogram (one row per partition and width) reaches the driver.
+    """
+    hist = slot_counts.where(F.col("idx") == 0).groupBy(*part_cols, "w").agg(F.sum("n").alias("rows"))
+    best: dict[tuple, tuple] = {}
+    for r in hist.collect():
+        key = tuple(r[c] for c in part_cols)
+        cand = (-r["rows"], r["w"])
+        if key not in best or cand < best[key]:
+            best[key] = cand
+    return {k: int(v[1]) for k, v in best.items()}
+
+
+def counts_at_width(
+    slot_counts: DataFrame, widths: DataFrame, part_cols: Sequence[str] = ("ds", "source")
+) -> DataFrame:
+    """`(partition..., width, feature, value, n)`: value counts as if every row were read at `width`.
+
+    `widths` holds `part_cols..., width` (a partition may be listed at several widths). Slots at
+    or past `width` are ignored, slots missing from a short row and every slot of a NULL row count
+    as NULL values: the same counts as `long_features` at that width, without rescanning rows.
+    `widths` is one row per listed partition and width, so it is broadcast.
+    """
+    p = list(part_cols)
+    joined = slot_counts.join(F.broadcast(widths), p)
+    present = joined.where(F.col("idx").isNotNull() & (F.col("idx") < F.col("width"))).select(
+        *p, "width", F.col("idx"), "value", "n"
+    )
+    rows_per_width = joined.where(F.col("idx").isNull() | (F.col("idx") == 0)).groupBy(*p, "width", "w").agg(
+        F.sum("n").alias("n")
+    )
+    short = rows_per_width.where(F.col("w").isNull() | (F.col("w") < F.col("width"))).select(
+        *p,
+        "width",
+        F.explode(F.sequence(F.coalesce(F.col("w"), F.lit(0)), F.col("width") - 1)).alias("idx"),
+        F.lit(None).cast(slot_counts.schema["value"].dataType).alias("value"),
+        "n",
+    )
+    both = present.unionByName(short)
+    return both.groupBy(*p, "width", feature_name(F.col("idx")).alias("feature"), "value").agg(
+        F.sum("n").alias("n")
+    )
+
+
+def width_table(spark, widths: dict[tuple, int], part_cols: Sequence[str], schema: T.StructType) -> DataFrame:
+    """A small literal `(part_cols..., width)` frame from a dict keyed by partition."""
+    fields = [schema[c] for c in part_cols]
+    out = T.StructType([*fields, T.StructField("width", T.IntegerType())])
+    return spark.createDataFrame([(*k, int(w)) for k, w in widths.items()], out)

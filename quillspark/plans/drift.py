@@ -22,8 +22,11 @@ from quillspark.operators.features import (
     expand_feature_columns as _expand,
     long_features,
     long_features_by_partition,
+    counts_at_width,
     modal_width,
+    modal_widths_of,
     sampled_width_check as _sampled_width,
+    slot_value_counts,
     width_histogram,
 )
 from quillspark.operators.quantiles import edges_from_value_counts, exact_edges
@@ -562,18 +565,16 @@ def psi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSI of each month against the month before, per source and feature.
 
     Edges come from the earlier month's own exact deciles, at the earlier month's modal width.
-    The per-partition width histogram (one row per month, source and width) is the only thing
-    collected; the table is then scanned once, its value counts are checkpointed, and every
-    (source, month) pair is computed from them in one pass.
+    The table is scanned once: every slot is counted at its row's own width and stored, the
+    per-partition width histogram (one row per month, source and width) is read off those counts
+    and collected, and the counts at each pair's width are derived from the stored table.
     """
     from quillspark.functions.dates import add_months_to_key
     from quillspark.session import checkpointed
 
     snaps = _snapshots(spark, tables_dir)
-    hist: dict[tuple, list] = {}
-    for r in width_histogram(snaps, ["ds", "source"]).collect():
-        hist.setdefault((int(r["ds"]), r["source"]), []).append((-r["rows"], r["width"]))
-    modal = {k: min(v)[1] for k, v in hist.items()}
+    slots = checkpointed(slot_value_counts(snaps))
+    modal = modal_widths_of(slots)
     pairs = []
     for (ds, source), width in sorted(modal.items()):
         nxt = add_months_to_key(ds, 1)
@@ -585,11 +586,7 @@ def psi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     uses = pair_df.select("source", "width", F.col("base").alias("ds")).unionByName(
         pair_df.select("source", "width", "ds")
     ).distinct()
-    rows = snaps.join(bounded_broadcast(uses), ["source", "ds"])
-    long = long_features(rows, "width", keep=("source", "width", "ds"))
-    counts = checkpointed(
-        long.groupBy("source", "width", "feature", "ds", "value").agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = checkpointed(counts_at_width(slots, uses))
     base_counts = counts.join(
         F.broadcast(pair_df.select("source", "width", F.col("base").alias("ds")).distinct()),
         ["source", "width", "ds"],

@@ -9,14 +9,18 @@ from quillspark.functions.dates import add_months_to_key
 from quillspark.operators.features import (
     FeatureWidthError,
     check_single_width,
+    counts_at_width,
     long_features,
     long_features_by_partition,
     modal_width,
+    modal_widths_of,
+    slot_value_counts,
     width_histogram,
+    width_table,
 )
-from quillspark.operators.quantiles import approx_edges, exact_edges
+from quillspark.operators.quantiles import approx_edges, edges_from_value_counts, exact_edges
 from quillspark.plans.common import DEFAULT_DS, DEFAULT_SOURCE, log, table
-from quillspark.session import bounded_broadcast, scratch_path
+from quillspark.session import bounded_broadcast, checkpointed, scratch_path
 from quillspark.sources import scans
 from quillspark.sources.sinks import read_edge_store, seed_edge_store, sink_bin_edges
 
@@ -26,9 +30,16 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact nine decile edges of every feature of every (ds, source), each at its modal width."""
-    long = long_features_by_partition(_snapshots(spark, tables_dir))
-    return exact_edges(long, ["ds", "source", "feature"])
+    """Exact nine decile edges of every feature of every (ds, source), each at its modal width.
+
+    One scan: slots are counted at their rows' own widths and stored, the modal widths are read
+    off that table, and the counts at those widths are stored in turn and feed the exact ranking.
+    """
+    snaps = _snapshots(spark, tables_dir)
+    slots = checkpointed(slot_value_counts(snaps))
+    widths = width_table(spark, modal_widths_of(slots), ["ds", "source"], snaps.schema)
+    counts = counts_at_width(slots, widths)
+    return edges_from_value_counts(counts, ["ds", "source", "feature"], count_col="n")
 
 
 def feature_quantiles_approx(spark: SparkSession, tables_dir: str, relative_error: float = 1e-4) -> DataFrame:

@@ -155,3 +155,23 @@ def test_sinks_replace_only_their_partition(spark, tmp_path):
     assert back == [("num0", "psi_3_4", 0.5, 3, "app"), ("num1", "psi_1_2", 0.25, 1, "app")]
     text = "".join(p.read_text() for p in (tmp_path / "psi").rglob("*.csv"))
     assert "|" in text
+
+
+def test_counts_at_width_equal_counting_long_rows(spark):
+    from quillspark.operators.features import counts_at_width, slot_value_counts
+
+    rows = [
+        (1, "a", "1_2_3"), (1, "a", "1_2_3"), (1, "a", "4__x"), (1, "a", "7_8"), (1, "a", None),
+        (1, "a", "1_2_3_9_9"), (1, "a", ""), (2, "a", "5_5_5"), (2, "b", "1e3_ 7_1,000"), (2, "b", None),
+    ]
+    df = spark.createDataFrame(rows, "ds int, source string, features string").repartition(3)
+    widths = spark.createDataFrame([(1, "a", 3), (1, "a", 4), (2, "a", 2), (2, "b", 3)], "ds int, source string, width int")
+    got = counts_at_width(slot_value_counts(df), widths)
+    long = long_features(df.join(widths, ["ds", "source"]), "width", keep=("ds", "source", "width"))
+    want = long.groupBy("ds", "source", "width", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    def key(r):
+        return tuple((v is None, v) for v in r)
+
+    a = sorted((tuple(r) for r in got.select("ds", "source", "width", "feature", "value", "n").collect()), key=key)
+    b = sorted((tuple(r) for r in want.select("ds", "source", "width", "feature", "value", "n").collect()), key=key)
+    assert a == b
