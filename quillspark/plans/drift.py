@@ -13,23 +13,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillspark.functions.dates import comparison_months
-from quillspark.functions.packed import slot_count, split_slots
+from quillspark.functions.dates import add_months_to_key, comparison_months
+from quillspark.functions.packed import split_slots
 from quillspark.operators import drift as D
 from quillspark.operators.features import (
     FeatureWidthError,
     check_single_width,
+    counts_at_width,
     expand_feature_columns as _expand,
     long_features,
-    long_features_by_partition,
-    counts_at_width,
-    modal_width,
     modal_widths_of,
     sampled_width_check as _sampled_width,
     slot_value_counts,
     width_histogram,
+    width_table,
 )
-from quillspark.operators.quantiles import edges_from_value_counts, exact_edges
+from quillspark.operators.quantiles import edges_from_value_counts
 from quillspark.plans.common import (
     DEFAULT_DS,
     DEFAULT_DS_LEN,
@@ -38,7 +37,7 @@ from quillspark.plans.common import (
     log,
     table,
 )
-from quillspark.session import bounded_broadcast, scratch_path
+from quillspark.session import bounded_broadcast, checkpointed, scratch_path
 from quillspark.sources import scans
 from quillspark.sources.sinks import read_psi_report, sink_psi_report
 
@@ -449,7 +448,6 @@ def run_psi_backfill(
     Base months in `skip` (already finished) are not recomputed. Returns the rows and a dict of
     base months that contributed nothing, with the reason.
     """
-    from quillspark.functions.dates import add_months_to_key
 
     bases, m = [], int(first)
     while m <= int(last):
@@ -524,7 +522,6 @@ def psi_backfill(
 
 
 def _bases_in(first: int, last: int) -> list[int]:
-    from quillspark.functions.dates import add_months_to_key
 
     out, m = [], int(first)
     while m <= int(last):
@@ -553,11 +550,18 @@ def _record_finished(spark: SparkSession, path: str, months: list[int]) -> None:
 
 
 def feature_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of NULL (Missing) values per month, source and feature, each partition at its own width."""
-    long = long_features_by_partition(_snapshots(spark, tables_dir))
-    return long.groupBy("ds", "source", "feature").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("value").isNull()).alias("missing"),
+    """Share of NULL (Missing) values per month, source and feature, each partition at its own width.
+
+    One scan: slots are counted at their rows' widths and stored; the modal widths and the counts
+    at those widths are read off the stored table.
+    """
+    snaps = _snapshots(spark, tables_dir)
+    slots = checkpointed(slot_value_counts(snaps))
+    widths = width_table(spark, modal_widths_of(slots), ["ds", "source"], snaps.schema)
+    counts = counts_at_width(slots, widths)
+    return counts.groupBy("ds", "source", "feature").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("missing"),
     ).withColumn("missing_rate", F.col("missing") / F.col("rows"))
 
 
@@ -569,9 +573,6 @@ def psi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-partition width histogram (one row per month, source and width) is read off those counts
     and collected, and the counts at each pair's width are derived from the stored table.
     """
-    from quillspark.functions.dates import add_months_to_key
-    from quillspark.session import checkpointed
-
     snaps = _snapshots(spark, tables_dir)
     slots = checkpointed(slot_value_counts(snaps))
     modal = modal_widths_of(slots)
