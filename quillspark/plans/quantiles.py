@@ -121,9 +121,10 @@ def run_quantile_backfill(
 ) -> dict[int, str]:
     """Compute and store edges for every month of `first..last` of one source, resumably.
 
-    Months already recorded in `<store_path>/_backfill_log` are skipped. All remaining months
-    are checked with one width histogram and computed in one pass; each month is written as its
-    own partition and then recorded. Returns a report of skipped and failed months.
+    Months already recorded in `<store_path>/_backfill_log` are skipped. The remaining months are
+    read once: every slot is counted at its row's width and stored, the width histogram is read
+    off those counts, and the months with one width are ranked from them. Each month is written
+    as its own partition and then recorded. Returns a report of skipped and failed months.
     """
     log_path = f"{store_path}/_backfill_log"
     done_df = _recorded(spark, log_path, "ds bigint, source_name string")
@@ -137,9 +138,11 @@ def run_quantile_backfill(
     snaps = _snapshots(spark, tables_dir).where(
         (F.col("source") == F.lit(source_name)) & F.col("ds").isin(months)
     )
+    slots = checkpointed(slot_value_counts(snaps, ["ds"]))
+    hist = slots.where(F.col("idx") == 0).groupBy("ds", "w").agg(F.sum("n").alias("rows"))
     widths: dict[int, list] = {}
-    for r in width_histogram(snaps, ["ds"]).collect():
-        widths.setdefault(int(r["ds"]), []).append((r["width"], r["rows"]))
+    for r in hist.collect():
+        widths.setdefault(int(r["ds"]), []).append((r["w"], r["rows"]))
     good = {}
     for m in months:
         w = widths.get(m, [])
@@ -153,8 +156,8 @@ def run_quantile_backfill(
         log.warning("quantile backfill %s %s: %s", source_name, m, why)
     if good:
         wtab = spark.createDataFrame(list(good.items()), "ds bigint, width int")
-        rows = snaps.join(F.broadcast(wtab), "ds")
-        edges = exact_edges(long_features(rows, "width", keep=("ds",)), ["ds", "feature"])
+        counts = counts_at_width(slots, wtab, ["ds"])
+        edges = edges_from_value_counts(counts, ["ds", "feature"], count_col="n")
         out = edges.select(
             F.col("feature").alias("feature_index"),
             F.col("edges").alias("quantiles"),

@@ -253,3 +253,22 @@ def _brute_edges(values, bins=10):
     vals = sorted(v for v in values if v is not None)
     n = len(vals)
     return [float(vals[-(-k * n // bins) - 1]) for k in range(1, bins)] if n else []
+
+
+def test_quantile_backfill_equals_month_by_month_edges(spark, sf, tmp_path):
+    from quillspark.sources.sinks import read_edge_store
+
+    store = str(tmp_path / "store")
+    report = quantiles.run_quantile_backfill(spark, sf, "pay", 202401, 202406, store)
+    assert not any("failed" in v for v in report.values())
+    got = {
+        (r["ds"], r["feature_index"]): list(r["quantiles"])
+        for r in read_edge_store(spark, store).where(F.col("source_name") == "pay").collect()
+    }
+    snaps = chat.table(spark, sf, "feature_snapshots")
+    want = {
+        (m, r["feature_index"]): list(r["quantiles"])
+        for m in sorted({ds for ds, _ in got})
+        for r in quantiles.compute_month_edges(snaps, m, "pay").collect()
+    }
+    assert got == want and len(got) > 0
