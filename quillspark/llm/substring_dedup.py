@@ -33,14 +33,14 @@ def spread(flags: np.ndarray, places: np.ndarray, before: int, after: int) -> No
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Documents without the words of any `window`-word passage that a smaller doc_id has too.
 
-    `docs` has doc_id and text; words are runs of characters other than ASCII white space. The
+    `docs` has doc_id (bigint) and text; words are runs of characters other than ASCII white space. The
     result has doc_id, text (the kept words joined by one space), n_words and n_removed. Passages
     are compared as they stand in the input, not in what other removals leave. A null or empty
     text has no words and gives an empty text; a text shorter than the window is kept whole; a
     row without doc_id is kept whole and compared with nothing; repeated rows give repeated rows.
     """
     block = (window + 1) // 2
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -83,12 +83,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 names=["doc_id", "text", "n_words", "n_removed"],
             )
 
+    # Both joins read `known` alike, so Spark shuffles the texts once and reuses the exchange.
     def with_hits(places: DataFrame, how: str) -> DataFrame:
         hits = places.groupBy("doc_id").agg(F.collect_list("places").alias("hits"))
-        return docs.join(hits, "doc_id", how).select("doc_id", "text", "hits")
+        return known.join(hits, "doc_id", how).select("doc_id", "text", "hits")
 
     repeated = places_of(with_hits(places_of(known, blocks, anchor_every=block), "inner"), windows)
-    return with_hits(repeated, "left").mapInArrow(cut, RESULT)
+    unknown = docs.where("doc_id is null").withColumn("hits", F.lit(None).cast("array<binary>"))
+    return with_hits(repeated, "left").unionByName(unknown).mapInArrow(cut, RESULT)
 
 
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

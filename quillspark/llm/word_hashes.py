@@ -96,6 +96,15 @@ def hash_words(column: pa.Array, table: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(start, offsets), start, end, data)
 
 
+def prefix_hashes(words: Words, table: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of each word's first `size` bytes; a shorter word counts whole."""
+    h = np.zeros(len(words.hashes), np.uint64)
+    for k in range(size):
+        at = words.start + k
+        h = h * BASE + np.where(at < words.end, table[words.data[np.minimum(at, len(words.data) - 1)]], 0)
+    return mix(h)
+
+
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of `size` consecutive words of one text, and the index of each one's first word."""
     n = len(words.hashes) - size + 1
