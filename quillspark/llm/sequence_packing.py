@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm.token_records import encoded, tokenizer_definition
+from quillspark.session import checkpointed
 
 CAPACITY = 2048
 # Documents of one source that a sequence may hold.
@@ -75,11 +76,11 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, source_places: int
     or cluster conflicts with nothing. The result has a row per piece: bin, doc_id, piece (from
     0), place (first token in the sequence) and length. Repeated rows are packed as they come.
     """
-    groups = 1 + docs.select("doc_id").count() // group_rows
+    # Lengths may cost a pass over all texts, so they are stored before they are counted.
+    items = checkpointed(docs.select("doc_id", F.col("length").cast("int").alias("length"), "source", "cluster"))
+    groups = 1 + items.count() // group_rows
     # The hash of the row itself spreads hot sources and clusters over all groups.
-    keyed = docs.select("doc_id", F.col("length").cast("int").alias("length"), "source", "cluster").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(groups)).cast("int")
-    )
+    keyed = items.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(groups)).cast("int"))
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         rows = sorted(table.select(["length", "doc_id", "source", "cluster"]).to_pylist(), key=lambda r: (-(r["length"] % capacity), r["doc_id"] or 0))

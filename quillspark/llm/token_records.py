@@ -25,13 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillspark.llm.word_hashes import slices
+from quillspark.llm.word_hashes import byte_table, hash_words, slices
 from quillspark.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
+# Larger slices than elsewhere: a word is looked up once a slice.
+ENCODED_BYTES = 3 << 20
+SPACES = byte_table(b" \n")
 NO_DOC_ID, WIDE_IDS = 1, 2
 INDEX = "file string, doc_id bigint, offset bigint, size bigint, start bigint, n_tokens bigint"
 
@@ -56,21 +59,49 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        special = sorted(i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.separator = special[-1] if special else None
+        self.known: dict[int, bytes] = {}
+        self.earlier: dict[int, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one text in which a special token stands between the words."""
+        if self.separator is None or not words:
+            return self._encode(words)
+        joined = self.tokenizer.id_to_token(self.separator).join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.kind)
+        cuts = np.flatnonzero(ids == self.separator)
+        if len(cuts) != len(words) - 1:  # a word holds the special token itself
+            return self._encode(words)
+        body, width = ids.tobytes(), self.kind.itemsize
+        return [body[a:b] for a, b in zip([0, *((cuts + 1) * width).tolist()], [*(cuts * width).tolist(), len(body)], strict=True)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text of a string column; a null text counts as empty."""
         if not self.by_word:
-            return self._encode([t or "" for t in texts])
+            return self._encode(texts.fill_null("").to_pylist())
+        words = hash_words(texts, SPACES)
+        hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        new = [i for i, k in enumerate(keys) if k not in self.known and k not in self.earlier]
+        body = words.data.tobytes()
+        spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
+        fresh = dict(zip([keys[i] for i in new], self._encode_words([body[a:b].decode() for a, b in spans]), strict=True))
+        own = [fresh.get(k) or self.known.get(k) or self.earlier.get(k, b"") for k in keys]
+        # Words of the last two generations are remembered, so frequent ones never leave for long.
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._encode(new), strict=True))
-        known = self.known
-        return [b"".join([known[w] for w in own]) for own in words]
+            self.known, self.earlier = {}, self.known
+        self.known.update(zip(keys, own, strict=True))
+        pool = np.frombuffer(b"".join(own), self.kind)
+        sizes = np.array([len(x) for x in own], np.int64) // self.kind.itemsize
+        starts, sizes = (np.cumsum(sizes) - sizes)[inverse], sizes[inverse]
+        ends = np.cumsum(sizes)
+        ids = pool[np.arange(sizes.sum()) + np.repeat(starts - (ends - sizes), sizes)]
+        bounds = np.r_[0, ends][words.bounds].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def encoded(
@@ -81,8 +112,8 @@ def encoded(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value, by_word)
-        for batch in slices(batches):
-            yield rows(batch, encoder.encode(batch.column("text").to_pylist()), encoder.kind)
+        for batch in slices(batches, ENCODED_BYTES):
+            yield rows(batch, encoder.encode(batch.column("text")), encoder.kind)
 
     return docs.mapInArrow(run, schema)
 

@@ -118,11 +118,11 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(h[first]), first
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` of text, so that memory stays bounded."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of `text`, so that memory stays bounded."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
+        lengths = pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:
