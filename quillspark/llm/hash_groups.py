@@ -137,3 +137,43 @@ def places_of(
         return by_document(np.concatenate(docs), np.concatenate(places))
 
     return df.mapInArrow(settle, PACKED).groupBy("part").applyInArrow(match, PLACES)
+
+
+def links_of(df: DataFrame, entries: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Links (doc_id, other) that join all documents with a common hash: each to the least one of them.
+
+    A task links its own documents, and passes on one of them for each hash.
+    """
+    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def linked(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order, _, least, _ = group_extremes(hashes, docs)
+        own = docs[order]
+        pairs = np.unique(np.c_[own, least][own > least], axis=0)
+        return order[own == least], pairs
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, docs, _ in gathered((h, d, d) for h, d in entries(batches)):
+            sent, pairs = linked(hashes, docs)
+            if len(pairs):
+                part = (pairs[:, 0] % parts).astype(np.int32)
+                yield packed_batch(part, np.zeros(len(pairs), np.uint8), pairs[:, 0], pairs[:, 1], True)
+            sent = np.sort(sent)
+            h = hashes[sent]
+            part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            yield packed_batch(part, h, docs[sent], np.zeros(len(sent), np.uint8), False)
+
+    def match(table: pa.Table) -> pa.Table:
+        pairs, open_ = [], []
+        for row in table.select(["hash", "doc", "place", "settled"]).to_pylist():
+            docs = unpack(row["doc"], np.int64)
+            if row["settled"]:
+                pairs.append(np.c_[docs, unpack(row["place"], np.int64)])
+            else:
+                open_.append((unpack(row["hash"], np.uint64), docs))
+        if open_:
+            pairs.append(linked(*map(np.concatenate, zip(*open_, strict=True)))[1])
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"doc_id": pa.array(found[:, 0], pa.int64()), "other": pa.array(found[:, 1], pa.int64())})
+
+    return df.mapInArrow(settle, PACKED).groupBy("part").applyInArrow(match, "doc_id bigint, other bigint")
