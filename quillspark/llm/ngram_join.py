@@ -180,6 +180,7 @@ def compare_blocks(table: pa.Table, left: int, right: int, percent: int) -> pa.T
     sides = []
     for block in (left, right):
         rows = table.filter(pa.compute.equal(table.column("block"), block))
+        rows = rows.take(pa.array(np.unique(rows.column("doc_id").to_numpy(), return_index=True)[1]))
         sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
         sizes = np.array([len(x) for x in sets])
         sides.append((rows.column("doc_id").to_numpy(), rows.column("copies").to_numpy(), sizes, np.repeat(np.arange(len(sets)), sizes), np.concatenate([*sets, np.zeros(0, np.uint64)])))
@@ -207,7 +208,7 @@ def compare_blocks(table: pa.Table, left: int, right: int, percent: int) -> pa.T
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose sets of `size`-word shingles have a Jaccard similarity of `percent` or more.
 
-    `docs` has doc_id (bigint, unique) and text. Words are runs of characters other than ASCII
+    `docs` has doc_id (bigint) and text; repeats of a row count once. Words are runs of characters other than ASCII
     white space, compared without regard to ASCII case; a text of fewer words is one shingle. The
     result has doc_id, n_shingles, component_id (the smallest doc_id that links lead to) and n_links
     (similar other documents). Texts without words have no shingles and no links; a row without
@@ -215,7 +216,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
-    sets = checkpointed(set_keys(docs, size))
+    sets = checkpointed(set_keys(docs, size).distinct())
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(known, size))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
