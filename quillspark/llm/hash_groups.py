@@ -92,12 +92,12 @@ def places_of(
     entries: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]],
     anchor_every: int | None = None,
 ) -> DataFrame:
-    """Places of documents whose hash other documents have too, as (doc_id, places) rows.
+    """Places of documents whose hash other documents have too, as one (doc_id, places) row a document.
 
     Without `anchor_every`: the places whose hash also occurs in a document with a smaller id.
     With it: places whose hash is at an anchor, a place divisible by `anchor_every`, of one of at
     least two documents that have it; hashes that one task finds in several documents count in
-    any case. A document may get several rows; `places` holds int32 values.
+    any case. `places` holds int32 values.
     """
     parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -134,46 +134,91 @@ def places_of(
                 found = (least < greatest) & anchored[group]
             docs.append(d[order[found]])
             places.append(p[order[found]])
-        return by_document(np.concatenate(docs), np.concatenate(places))
+        d, p = np.concatenate(docs), np.concatenate(places)
+        return pa.Table.from_batches([packed_batch((d % parts).astype(np.int32), np.zeros(len(d), np.uint8), d, p, True)])
 
-    return df.mapInArrow(settle, PACKED).groupBy("part").applyInArrow(match, PLACES)
+    def collect(table: pa.Table) -> pa.Table:
+        columns = (("doc", np.int64), ("place", np.int32))
+        return by_document(*(np.concatenate([unpack(x, t) for x in table.column(c).to_pylist()]) for c, t in columns))
 
+    matched = df.mapInArrow(settle, PACKED).groupBy("part").applyInArrow(match, PACKED)
+    return matched.groupBy("part").applyInArrow(collect, PLACES)
 
-def links_of(df: DataFrame, entries: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
-    """Links (doc_id, other) that join all documents with a common hash: each to the least one of them.
 
-    A task links its own documents, and passes on one of them for each hash.
+Entries = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+def widespread(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
+    """Hashes that more than `limit` documents have, as `hash`; each (hash, document) pair comes once."""
+    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, *_ in gathered((h, d, d) for h, d in entries(batches)):
+            values, counts = np.unique(hashes, return_counts=True)
+            part = ((values >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            yield packed_batch(part, values, np.zeros(len(values), np.uint8), counts.astype(np.int32), False)
+
+    def total(table: pa.Table) -> pa.Table:
+        hashes = np.concatenate([unpack(x, np.uint64) for x in table.column("hash").to_pylist()])
+        counts = np.concatenate([unpack(x, np.int32) for x in table.column("place").to_pylist()])
+        values, group = np.unique(hashes, return_inverse=True)
+        return pa.table({"hash": pa.array(values[np.bincount(group, counts) > limit].view(np.int64))})
+
+    return df.mapInArrow(count, PACKED).groupBy("part").applyInArrow(total, "hash bigint")
+
+
+def links_of(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
+    """Links (doc_id, other, direct) between documents with a common hash.
+
+    All pairs of up to `limit` documents with a hash are direct links. More documents
+    than that are each linked to the least of them, which joins them but leaves their pairs open. A
+    task that finds so many links its own documents and passes on the least one for all.
     """
     parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def linked(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order, _, least, _ = group_extremes(hashes, docs)
-        own = docs[order]
-        pairs = np.unique(np.c_[own, least][own > least], axis=0)
-        return order[own == least], pairs
+    def stars(docs: np.ndarray, least: np.ndarray) -> np.ndarray:
+        return np.unique(np.c_[docs, least][docs > least], axis=0)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, docs, _ in gathered((h, d, d) for h, d in entries(batches)):
-            sent, pairs = linked(hashes, docs)
+            order, group, least, _ = group_extremes(hashes, docs)
+            own = docs[order]
+            many = np.bincount(group)[group] > limit
+            pairs = stars(own[many], least[many])
             if len(pairs):
                 part = (pairs[:, 0] % parts).astype(np.int32)
                 yield packed_batch(part, np.zeros(len(pairs), np.uint8), pairs[:, 0], pairs[:, 1], True)
-            sent = np.sort(sent)
-            h = hashes[sent]
+            kept = ~many | (own == least)
+            sent, many = order[kept], many[kept]
+            back = np.argsort(sent)
+            h = hashes[sent[back]]
             part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-            yield packed_batch(part, h, docs[sent], np.zeros(len(sent), np.uint8), False)
+            yield packed_batch(part, h, docs[sent[back]], many[back].astype(np.uint8), False)
 
     def match(table: pa.Table) -> pa.Table:
-        pairs, open_ = [], []
+        star, direct, open_ = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)], []
         for row in table.select(["hash", "doc", "place", "settled"]).to_pylist():
             docs = unpack(row["doc"], np.int64)
             if row["settled"]:
-                pairs.append(np.c_[docs, unpack(row["place"], np.int64)])
+                star.append(np.c_[docs, unpack(row["place"], np.int64)])
             else:
-                open_.append((unpack(row["hash"], np.uint64), docs))
+                open_.append((unpack(row["hash"], np.uint64), docs, unpack(row["place"], np.uint8)))
         if open_:
-            pairs.append(linked(*map(np.concatenate, zip(*open_, strict=True)))[1])
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.table({"doc_id": pa.array(found[:, 0], pa.int64()), "other": pa.array(found[:, 1], pa.int64())})
-
-    return df.mapInArrow(settle, PACKED).groupBy("part").applyInArrow(match, "doc_id bigint, other bigint")
+            hashes, docs, many = map(np.concatenate, zip(*open_, strict=True))
+            order, group, least, _ = group_extremes(hashes, docs)
+            own, size = docs[order], np.bincount(group)[group]
+            many = (np.bincount(group, many[order]) > 0)[group] | (size > limit)
+            star.append(stars(own[many], least[many]))
+            few = np.flatnonzero(~many & (size > 1))
+            for step in range(1, size[few].max(initial=1)):  # each with the one so many places on in its group
+                few = few[few + step < len(own)]
+                few = few[group[few] == group[few + step]]
+                direct.append(np.unique(np.c_[np.maximum(own[few], own[few + step]), np.minimum(own[few], own[few + step])], axis=0))
+        star, direct = (np.unique(np.concatenate(x), axis=0) for x in (star, direct))
+        found = np.concatenate([star, direct])
+        return pa.table({
+            "doc_id": pa.array(found[:, 0], pa.int64()), "other": pa.array(found[:, 1], pa.int64()),
+            "direct": pa.array(np.arange(len(found)) >= len(star)),
+        })
+
+    return df.mapInArrow(settle, PACKED).groupBy("part").applyInArrow(match, "doc_id bigint, other bigint, direct boolean")

@@ -1,6 +1,6 @@
 """Documents that share most of their word n-grams: an exact Jaccard self-join.
 
-Shingles have one global order, rare ones first. Two similar documents cannot differ in all
+Shingles have one global order, those of rare words first. Two similar documents cannot differ in all
 of their first shingles, so each document is indexed under a prefix of its set only. Rare shingles
 are indexed one by one. A shingle that very many documents have says little alone, so
 frequent ones fall into classes and are indexed in pairs from the same class, for which the
@@ -12,6 +12,7 @@ within each group, in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +21,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm.components import connected_components
-from quillspark.llm.hash_groups import gathered, group_starts, links_of
-from quillspark.llm.word_hashes import BASE, WHITE_SPACE, byte_table, hash_words, mix, slices, window_hashes
+from quillspark.llm.hash_groups import Entries, gathered, group_starts, links_of, widespread
+from quillspark.llm.word_hashes import BASE, WHITE_SPACE, Words, byte_table, hash_words, mix, slices, window_hashes
 from quillspark.session import checkpointed
 
 WORDS = byte_table(WHITE_SPACE, fold_case=True)
-# A shingle is frequent if at least one in so many documents has it, and FREQUENT_DOCS at least.
-FREQUENT_SHARE = 2000
-FREQUENT_DOCS = 16
+# A shingle is frequent if more documents than this are indexed under it.
+FREQUENT_DOCS = 32
+# Most frequent shingles that tasks are told of; the limit above rises with the data to keep it.
+FREQUENT_SHINGLES = 1_000_000
+# Shingles are also counted in so many ranges of their hashes. Sets that differ more in these
+# counts than similar sets may differ at all need no comparison.
+RANGES = 128
+# A word is frequent if it is at least one in so many of the frequent words' occurrences.
+WORD_SHARE = 100_000
 # Documents and shingles that are compared as one block.
 BLOCK_DOCS = 2500
 BLOCK_SHINGLES = 600_000
 
 
+@dataclass
+class Frequencies:
+    """Sorted hashes of frequent shingles and of frequent words, and the words' levels of frequency."""
+
+    shingles: np.ndarray
+    words: np.ndarray
+    levels: np.ndarray
+
+    def commonness(self, words: Words, first: np.ndarray, size: int) -> np.ndarray:
+        """How common the words of each shingle are, in sum; `first` has the shingles' first words."""
+        total = np.zeros(len(words.hashes) + 1, np.int64)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
+            np.cumsum(np.where(self.words[at] == words.hashes, self.levels[at], 0), out=total[1:])
+        return total[np.minimum(first + size, len(total) - 1)] - total[first]
+
+
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and hashes of each text's distinct shingles, ordered by text, then hash."""
-    words = hash_words(texts, WORDS)
+    return ordered_shingles(hash_words(texts, WORDS), size)[:2]
+
+
+def ordered_shingles(words: Words, size: int, known: Frequencies | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same, and how common each shingle's words are, which then comes before the hash in the order."""
     owner, counts = words.text_index(), np.diff(words.bounds)
     hashes, first = window_hashes(words, size)
-    found = [(owner[first], hashes)]
+    level = known.commonness(words, first, size) if known else np.zeros(len(first), np.int64)
+    found = [(owner[first], hashes, level)]
     for n in range(1, size):  # a shorter text is one shingle
         whole = np.flatnonzero(counts == n)
         h = np.zeros(len(whole), np.uint64)
         for k in range(n):
             h = h * BASE + words.hashes[words.bounds[whole] + k]
-        found.append((whole, mix(h + np.uint64(n))))
-    owner, hashes = map(np.concatenate, zip(*found, strict=True))
-    order = np.lexsort((hashes, owner))
+        found.append((whole, mix(h + np.uint64(n)), np.zeros(len(whole), np.int64)))
+    owner, hashes, level = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((hashes, level, owner)) if known else np.lexsort((hashes, owner))
     owner, hashes = owner[order], hashes[order]
     new = np.r_[True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])][: len(owner)]
-    return owner[new], hashes[new]
+    return owner[new], hashes[new], level[order][new]
 
 
 def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -99,27 +128,26 @@ def _class_pairs(shingles: np.ndarray, classes: int, needed: int) -> np.ndarray:
     return np.concatenate(pairs)
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Sorted hashes of the shingles that a set share of all documents has.
+def frequent_words(docs: DataFrame) -> Frequencies:
+    """Words that make up a set share of all text, which bounds their number by WORD_SHARE.
 
-    Tasks report what is frequent among some thousand documents at a time. The share bounds the
-    result: mean set size times FREQUENT_SHARE, whatever the number of documents.
+    Tasks report what is frequent among some million words at a time.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            for batch in slices(batches):
-                owner, hashes = shingle_sets(batch.column("text"), size)
-                yield hashes, owner, owner
+        hashes = (hash_words(batch.column("text"), WORDS).hashes for batch in slices(batches))
+        for found, *_ in gathered((h, h, h) for h in hashes):
+            values, counts = np.unique(found, return_counts=True)
+            often = counts >= max(3, len(found) // (2 * WORD_SHARE))
+            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64())], names=["hash", "n"])
 
-        for hashes, *_ in gathered(sets()):
-            values, counts = np.unique(hashes, return_counts=True)
-            often = counts >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64())], names=["shingle", "n"])
-
-    limit = max(FREQUENT_DOCS, docs.select("doc_id").count() // FREQUENT_SHARE)
-    rows = docs.select("text").mapInArrow(report, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= limit)
-    return np.sort(np.array([r.shingle for r in rows.select("shingle").toLocalIterator()], np.int64).view(np.uint64))
+    counted = checkpointed(docs.select("text").mapInArrow(report, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n")))
+    limit = max(8, counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // WORD_SHARE)
+    rows = counted.where(F.col("n") >= limit).collect()
+    values = np.array([r.hash for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(values)
+    levels = 1 + np.log2(np.array([r.n for r in rows])[order] / limit) if rows else np.zeros(0)
+    return Frequencies(np.zeros(0, np.uint64), values[order], levels.astype(np.int64))
 
 
 def set_keys(docs: DataFrame, size: int) -> DataFrame:
@@ -134,9 +162,30 @@ def set_keys(docs: DataFrame, size: int) -> DataFrame:
                 total = np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt)))]
                 ends = np.cumsum(n)
                 keys.append(pa.array((total[ends] - total[ends - n]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), *keys], names=["doc_id", "n_shingles", "key1", "key2"])
+            cell = owner * RANGES + (hashes % np.uint64(RANGES)).astype(np.int64)
+            counts = np.minimum(np.bincount(cell, minlength=batch.num_rows * RANGES), 255).astype(np.uint8).reshape(-1, RANGES)
+            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), *keys, pa.array([x.tobytes() for x in counts], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "key1", "key2", "counts"])
+
+    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint, counts binary")
 
-    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint")
+
+def drop_distant(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links without the direct ones between sets whose counts rule out that they are similar."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16) for c in ("counts", "counts2"))
+            total = batch.column("n").to_numpy()
+            # Similar sets share percent / (100 + percent) of their sizes' sum.
+            most = total - 2 * -(-percent * total // (100 + percent))
+            yield batch.select(["doc_id", "other"]).filter(pa.array(np.abs(a - b).sum(axis=1) <= most))
+
+    own = sets.select("doc_id", "n_shingles", "counts")
+    other = own.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("n2"), F.col("counts").alias("counts2"))
+    pairs = links.where("direct").select("doc_id", "other").distinct().join(own, "doc_id").join(other, "other")
+    pairs = pairs.select("doc_id", "other", (F.col("n_shingles") + F.col("n2")).alias("n"), "counts", "counts2")
+    return links.where("not direct").select("doc_id", "other").unionByName(pairs.mapInArrow(near, "doc_id bigint, other bigint"))
 
 
 def overlaps(owner_a: np.ndarray, owner_b: np.ndarray, tokens_a: np.ndarray, tokens_b: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -217,20 +266,28 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
     sets = checkpointed(set_keys(docs, size).distinct())
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(known, size))
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in slices(batches):
-            owner, hashes = shingle_sets(batch.column("text"), size)
-            owner, hashes = index_entries(owner, hashes, batch.num_rows, frequent.value, percent)
-            yield hashes, batch.column("doc_id").to_numpy()[owner]
+    own = sets.where("doc_id is not null and n_shingles > 0")
+    spark = docs.sparkSession
 
-    groups = connected_components(links_of(known, entries))
+    def entries(shared) -> Entries:
+        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in slices(batches):
+                owner, hashes, _ = ordered_shingles(hash_words(batch.column("text"), WORDS), size, shared.value)
+                owner, hashes = index_entries(owner, hashes, batch.num_rows, shared.value.shingles, percent)
+                yield hashes, batch.column("doc_id").to_numpy()[owner]
+
+        return index
+
+    frequencies = frequent_words(known)
+    limit = max(FREQUENT_DOCS, own.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] // FREQUENT_SHINGLES)
+    found = widespread(known, entries(spark.sparkContext.broadcast(frequencies)), limit).collect()
+    frequencies.shingles = np.sort(np.array([r.hash for r in found], np.int64).view(np.uint64))
+    links = checkpointed(links_of(known, entries(spark.sparkContext.broadcast(frequencies)), limit))
+    groups = connected_components(drop_distant(links, own, percent))
     groups = groups.unionByName(groups.select(F.col("component").alias("doc_id"), "component").distinct())
 
     # Of equal sets one document is compared for all.
     keys = ["key1", "key2", "n_shingles"]
-    own = sets.where("doc_id is not null and n_shingles > 0")
     equal = checkpointed(own.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
     twins = checkpointed(own.join(equal, keys).select("doc_id", "first", "copies"))
     members = groups.join(twins, "doc_id", "left").where("first is null or first = doc_id").select("doc_id", "component", F.coalesce("copies", F.lit(1)).alias("copies"))

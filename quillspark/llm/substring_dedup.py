@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             near = np.zeros(len(words.hashes), bool)
             for i, hits in enumerate(batch.column("hits").to_pylist()):
                 own = near[words.bounds[i] : words.bounds[i + 1]]
-                spread(own, np.frombuffer(b"".join(hits), np.int32), window - block, 0)
+                spread(own, np.frombuffer(hits, np.int32), window - block, 0)
             kept = near[first]
             ids = batch.column("doc_id").to_numpy()[words.text_index()]
             yield h[kept], ids[first[kept]], words.place()[first[kept]].astype(np.int32)
@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 a, b = words.bounds[i], words.bounds[i + 1]
                 gone = np.zeros(b - a, bool)
                 if hits:
-                    spread(gone, np.frombuffer(b"".join(hits), np.int32), 0, window - 1)
+                    spread(gone, np.frombuffer(hits, np.int32), 0, window - 1)
                 kept = np.flatnonzero(~gone) + a
                 body = words.data[words.start[a] : words.end[b - 1]].tobytes() if b > a else b""
                 at = words.start[a] if b > a else 0
@@ -85,11 +85,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     # Both joins read `known` alike, so Spark shuffles the texts once and reuses the exchange.
     def with_hits(places: DataFrame, how: str) -> DataFrame:
-        hits = places.groupBy("doc_id").agg(F.collect_list("places").alias("hits"))
-        return known.join(hits, "doc_id", how).select("doc_id", "text", "hits")
+        return known.join(places, "doc_id", how).select("doc_id", "text", F.col("places").alias("hits"))
 
     repeated = places_of(with_hits(places_of(known, blocks, anchor_every=block), "inner"), windows)
-    unknown = docs.where("doc_id is null").withColumn("hits", F.lit(None).cast("array<binary>"))
+    unknown = docs.where("doc_id is null").withColumn("hits", F.lit(None).cast("binary"))
     return with_hits(repeated, "left").unionByName(unknown).mapInArrow(cut, RESULT)
 
 

@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from quillspark.session import scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 # Larger slices than elsewhere: a word is looked up once a slice.
 ENCODED_BYTES = 3 << 20
 SPACES = byte_table(b" \n")
@@ -104,6 +105,12 @@ class TextEncoder:
         return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str, by_word: bool) -> TextEncoder:
+    """The encoder of this Python worker, whose remembered words outlive a task."""
+    return TextEncoder(definition, by_word)
+
+
 def encoded(
     docs: DataFrame, definition: str, by_word: bool, schema: str, rows: Callable[[pa.RecordBatch, list[bytes], np.dtype], pa.RecordBatch]
 ) -> DataFrame:
@@ -111,7 +118,7 @@ def encoded(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value, by_word)
+        encoder = text_encoder(shared.value, by_word)
         for batch in slices(batches, ENCODED_BYTES):
             yield rows(batch, encoder.encode(batch.column("text")), encoder.kind)
 
