@@ -145,7 +145,9 @@ def places_of(
     return matched.groupBy("part").applyInArrow(collect, PLACES)
 
 
-Entries = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+# Yields hashes, documents, and a size class (0 to 127) of each document.
+Entries = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+MANY = 128
 
 
 def widespread(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
@@ -153,7 +155,7 @@ def widespread(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
     parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, *_ in gathered((h, d, d) for h, d in entries(batches)):
+        for hashes, *_ in gathered(entries(batches)):
             values, counts = np.unique(hashes, return_counts=True)
             part = ((values >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
             yield packed_batch(part, values, np.zeros(len(values), np.uint8), counts.astype(np.int32), False)
@@ -170,7 +172,8 @@ def widespread(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
 def links_of(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
     """Links (doc_id, other, direct) between documents with a common hash.
 
-    All pairs of up to `limit` documents with a hash are direct links. More documents
+    All pairs of up to `limit` documents with a hash are direct links, unless their size classes are more than
+    one apart. More documents
     than that are each linked to the least of them, which joins them but leaves their pairs open. A
     task that finds so many links its own documents and passes on the least one for all.
     """
@@ -180,7 +183,7 @@ def links_of(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
         return np.unique(np.c_[docs, least][docs > least], axis=0)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, docs, _ in gathered((h, d, d) for h, d in entries(batches)):
+        for hashes, docs, sizes in gathered(entries(batches)):
             order, group, least, _ = group_extremes(hashes, docs)
             own = docs[order]
             many = np.bincount(group)[group] > limit
@@ -193,7 +196,7 @@ def links_of(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
             back = np.argsort(sent)
             h = hashes[sent[back]]
             part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-            yield packed_batch(part, h, docs[sent[back]], many[back].astype(np.uint8), False)
+            yield packed_batch(part, h, docs[sent[back]], (sizes[sent] + MANY * many)[back].astype(np.uint8), False)
 
     def match(table: pa.Table) -> pa.Table:
         star, direct, open_ = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)], []
@@ -204,16 +207,17 @@ def links_of(df: DataFrame, entries: Entries, limit: int) -> DataFrame:
             else:
                 open_.append((unpack(row["hash"], np.uint64), docs, unpack(row["place"], np.uint8)))
         if open_:
-            hashes, docs, many = map(np.concatenate, zip(*open_, strict=True))
+            hashes, docs, sizes = map(np.concatenate, zip(*open_, strict=True))
             order, group, least, _ = group_extremes(hashes, docs)
-            own, size = docs[order], np.bincount(group)[group]
-            many = (np.bincount(group, many[order]) > 0)[group] | (size > limit)
+            own, size, classes = docs[order], np.bincount(group)[group], (sizes[order] % MANY).astype(np.int16)
+            many = (np.bincount(group, sizes[order] >= MANY) > 0)[group] | (size > limit)
             star.append(stars(own[many], least[many]))
             few = np.flatnonzero(~many & (size > 1))
             for step in range(1, size[few].max(initial=1)):  # each with the one so many places on in its group
                 few = few[few + step < len(own)]
                 few = few[group[few] == group[few + step]]
-                direct.append(np.unique(np.c_[np.maximum(own[few], own[few + step]), np.minimum(own[few], own[few + step])], axis=0))
+                near = few[np.abs(classes[few] - classes[few + step]) <= 1]
+                direct.append(np.unique(np.c_[np.maximum(own[near], own[near + step]), np.minimum(own[near], own[near + step])], axis=0))
         star, direct = (np.unique(np.concatenate(x), axis=0) for x in (star, direct))
         found = np.concatenate([star, direct])
         return pa.table({

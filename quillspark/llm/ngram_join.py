@@ -27,7 +27,7 @@ from quillspark.session import checkpointed
 
 WORDS = byte_table(WHITE_SPACE, fold_case=True)
 # A shingle is frequent if more documents than this are indexed under it.
-FREQUENT_DOCS = 32
+FREQUENT_DOCS = 8
 # Most frequent shingles that tasks are told of; the limit above rises with the data to keep it.
 FREQUENT_SHINGLES = 1_000_000
 # Shingles are also counted in so many ranges of their hashes. Sets that differ more in these
@@ -273,8 +273,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for batch in slices(batches):
                 owner, hashes, _ = ordered_shingles(hash_words(batch.column("text"), WORDS), size, shared.value)
+                sizes = np.bincount(owner, minlength=batch.num_rows)
+                # Sizes of similar sets differ by a factor of 100 / percent at most, hence by one class.
+                classes = (np.log(np.maximum(sizes, 1)) / np.log(100.5 / percent)).astype(np.uint8)
                 owner, hashes = index_entries(owner, hashes, batch.num_rows, shared.value.shingles, percent)
-                yield hashes, batch.column("doc_id").to_numpy()[owner]
+                yield hashes, batch.column("doc_id").to_numpy()[owner], classes[owner]
 
         return index
 

@@ -32,9 +32,9 @@ from quillspark.session import scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Larger slices than elsewhere: a word is looked up once a slice.
-ENCODED_BYTES = 3 << 20
+ENCODED_BYTES = 2 << 20
 SPACES = byte_table(b" \n")
 NO_DOC_ID, WIDE_IDS = 1, 2
 INDEX = "file string, doc_id bigint, offset bigint, size bigint, start bigint, n_tokens bigint"
