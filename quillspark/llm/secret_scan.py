@@ -86,15 +86,17 @@ def train_ratios(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> list[fl
     counted = samples.select("random", F.explode(_pairs(F.col("word"))).alias("pair")).groupBy("pair").agg(
         F.sum("random").alias("random"), F.sum(1 - F.col("random")).alias("plain")
     ).collect()
-    # One pseudo-count for each of the characters that tokens are made of.
     counts = {r.pair: (r.random, r.plain) for r in counted}
     letters = [i for i in range(128) if chr(i).isalnum() or chr(i) in "+/_=-."]
+    # Before any pair is seen, all characters are as likely in random strings, and each has its overall share in identifiers.
+    ends = [1 + sum(counts.get(128 * a + b, (0, 0))[1] for a in letters) for b in letters]
     ratios = [0.0] * 128 * 128
     for a in letters:
         own = [counts.get(128 * a + b, (0, 0)) for b in letters]
         random, plain = (sum(x[k] for x in own) + len(letters) for k in (0, 1))
-        for b, (r, p) in zip(letters, own, strict=True):
-            ratios[128 * a + b] = round(math.log((r + 1) / random) - math.log((p + 1) / plain), 4)
+        for b, (r, p), end in zip(letters, own, ends, strict=True):
+            prior = len(letters) * end / sum(ends)
+            ratios[128 * a + b] = round(math.log((r + 1) / random) - math.log((p + prior) / plain), 4)
     return ratios
 
 
