@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A slot is a number when, trimmed of spaces, it is an optional sign, digits, an optional point with
 # an optional fraction, and an optional exponent. Anything else (junk, `NaN`, `1,000`, `.`,
 # full-width digits) reads as NULL.
-SLOT_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+SLOT_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
 

@@ -502,20 +502,22 @@ def psi_backfill(
 ) -> DataFrame:
     """Drift report for every base month of a range, restartable.
 
-    Finished base months are recorded in `<report_path>/_finished` and skipped on a restart;
-    each base month is its own report partition. Returns the report rows of the range.
+    Base months with a report are recorded in `<report_path>/_finished`, by source and comparison
+    range, and skipped on a restart. A month that failed is not, so the next run tries and reports
+    it again. Each base month and source is its own report partition, so several sources can share
+    a path. Returns the report rows of the range.
     """
     path = report_path or scratch_path(spark, "psi_backfill")
     done_path = f"{path}/_finished"
-    done = _finished_months(spark, done_path)
+    run = (source_name, str(ds_start), str(ds_len))
+    done = _finished_months(spark, done_path, run)
     rows, report = run_psi_backfill(
         spark, tables_dir, source_name, first, last, ds_start, ds_len, skip=frozenset(done)
     )
     for b, why in sorted(report.items()):
         log.warning("psi backfill %s %s: %s", source_name, b, why)
     sink_psi_report(rows, path)
-    finished = sorted({int(b) for b in _bases_in(first, last)} - set(done))
-    _record_finished(spark, done_path, finished)
+    _record_finished(spark, done_path, run, sorted(set(_bases_in(first, last)) - set(done) - set(report)))
     return read_psi_report(spark, path).where(
         (F.col("source") == F.lit(source_name)) & F.col("ds").between(int(first), int(last))
     )
@@ -530,19 +532,22 @@ def _bases_in(first: int, last: int) -> list[int]:
     return out
 
 
-def _finished_months(spark: SparkSession, path: str) -> list[int]:
-    """Months recorded as finished in a small Parquet log (absent log: none)."""
+FINISHED = "source string, ds_start string, ds_len string, ds bigint"
+
+
+def _finished_months(spark: SparkSession, path: str, run: tuple[str, str, str]) -> list[int]:
+    """Months recorded as finished for a source and range in a small Parquet log (absent log: none)."""
     try:
-        return [int(r["ds"]) for r in spark.read.schema("ds bigint").parquet(path).collect()]
+        return [int(r["ds"]) for r in spark.read.schema(FINISHED).parquet(path).collect() if tuple(r)[:3] == run]
     except Exception as exc:  # the log does not exist before the first run
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
 
 
-def _record_finished(spark: SparkSession, path: str, months: list[int]) -> None:
+def _record_finished(spark: SparkSession, path: str, run: tuple[str, str, str], months: list[int]) -> None:
     if months:
-        spark.createDataFrame([(int(m),) for m in months], "ds bigint").write.mode("append").parquet(path)
+        spark.createDataFrame([(*run, int(m)) for m in months], FINISHED).write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------------------------------------------
