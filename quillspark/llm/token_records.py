@@ -32,9 +32,7 @@ from quillspark.session import scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
-# Larger slices than elsewhere: a word is looked up once a slice.
-ENCODED_BYTES = 2 << 20
+REMEMBERED = 150_000
 SPACES = byte_table(b" \n")
 NO_DOC_ID, WIDE_IDS = 1, 2
 INDEX = "file string, doc_id bigint, offset bigint, size bigint, start bigint, n_tokens bigint"
@@ -119,7 +117,7 @@ def encoded(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value, by_word)
-        for batch in slices(batches, ENCODED_BYTES):
+        for batch in slices(batches):
             yield rows(batch, encoder.encode(batch.column("text")), encoder.kind)
 
     return docs.mapInArrow(run, schema)
