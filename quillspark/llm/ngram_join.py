@@ -29,7 +29,7 @@ WORDS = byte_table(WHITE_SPACE, fold_case=True)
 # A shingle is frequent if more documents than this are indexed under it.
 FREQUENT_DOCS = 8
 # Most frequent shingles that tasks are told of; the limit above rises with the data to keep it.
-FREQUENT_SHINGLES = 1_000_000
+FREQUENT_SHINGLES = 4_000_000
 # Shingles are also counted in so many ranges of their hashes. Sets that differ more in these
 # counts than similar sets may differ at all need no comparison.
 RANGES = 128
@@ -282,7 +282,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return index
 
     frequencies = frequent_words(known)
-    limit = max(FREQUENT_DOCS, own.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] // FREQUENT_SHINGLES)
+    # Prefixes hold (100 - percent) % of all shingles, which bounds how many can pass the limit.
+    indexed = own.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] * (100 - percent) // 100
+    limit = max(FREQUENT_DOCS, indexed // FREQUENT_SHINGLES)
     found = widespread(known, entries(spark.sparkContext.broadcast(frequencies)), limit).collect()
     frequencies.shingles = np.sort(np.array([r.hash for r in found], np.int64).view(np.uint64))
     links = checkpointed(links_of(known, entries(spark.sparkContext.broadcast(frequencies)), limit))
