@@ -33,6 +33,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED = 150_000
+# Words encoded in one call, and bytes of text taken at once: both bound a worker's memory.
+WORDS_A_CALL = 8192
+ENCODED_BYTES = 1 << 19
 SPACES = byte_table(b" \n")
 NO_DOC_ID, WIDE_IDS = 1, 2
 INDEX = "file string, doc_id bigint, offset bigint, size bigint, start bigint, n_tokens bigint"
@@ -87,8 +90,11 @@ class TextEncoder:
         keys = hashes.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.known and k not in self.earlier]
         body = words.data.tobytes()
-        spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
-        fresh = dict(zip([keys[i] for i in new], self._encode_words([body[a:b].decode() for a, b in spans]), strict=True))
+        fresh = {}
+        for k in range(0, len(new), WORDS_A_CALL):
+            part = new[k : k + WORDS_A_CALL]
+            spans = zip(words.start[first[part]].tolist(), words.end[first[part]].tolist(), strict=True)
+            fresh.update(zip([keys[i] for i in part], self._encode_words([body[a:b].decode() for a, b in spans]), strict=True))
         own = [fresh.get(k) or self.known.get(k) or self.earlier.get(k, b"") for k in keys]
         # Words of the last two generations are remembered, so frequent ones never leave for long.
         if len(self.known) > REMEMBERED:
@@ -117,7 +123,7 @@ def encoded(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value, by_word)
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_BYTES):
             yield rows(batch, encoder.encode(batch.column("text")), encoder.kind)
 
     return docs.mapInArrow(run, schema)
