@@ -581,10 +581,12 @@ def psi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps = _snapshots(spark, tables_dir)
     slots = checkpointed(slot_value_counts(snaps))
     modal = modal_widths_of(slots)
+    # A month whose features are all NULL has no width, but it has rows to compare.
+    present = {(r["ds"], r["source"]) for r in slots.select("ds", "source").distinct().collect()}
     pairs = []
     for (ds, source), width in sorted(modal.items()):
         nxt = add_months_to_key(ds, 1)
-        if (nxt, source) in modal:
+        if (nxt, source) in present:
             pairs.append((source, width, ds, nxt))
     if not pairs:
         return spark.createDataFrame([], "source string, feature string, ds bigint, psi_score double")

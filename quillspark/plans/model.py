@@ -68,39 +68,49 @@ def train_validation_split(spark: SparkSession, tables_dir: str, seed: int = SEE
     return rows.select("row_id", S.holdout_flag(F.col("row_id"), seed).alias("held_out"))
 
 
-def fit_bundle(spark: SparkSession, tables_dir: str, seed: int = SEED, strict: bool = False):
+def fit_bundle(
+    spark: SparkSession, tables_dir: str, seed: int = SEED, strict: bool = False, max_rounds: int = MD.MAX_ROUNDS
+):
+    """Bundle and hold-out of the training samples, after at most `max_rounds` rounds of boosting.
+
+    Values that are not numbers are dropped; with `strict` they fail the job.
+    """
     samples = _samples(spark, tables_dir)
     train = training_rows(samples)
-    return MD.train_classifier(train, vocabulary_of(samples), seed=seed, strict=strict)
+    return MD.train_classifier(train, vocabulary_of(samples), seed=seed, max_rounds=max_rounds, strict=strict)
 
 
 def train_classifier(
-    spark: SparkSession, tables_dir: str, seed: int = SEED, bundle_path: str | None = None
+    spark: SparkSession, tables_dir: str, seed: int = SEED, bundle_path: str | None = None,
+    strict: bool = False, max_rounds: int = MD.MAX_ROUNDS,
 ) -> DataFrame:
     """Fit the classifier, save the bundle, and score the held-out rows it never saw."""
-    bundle, held = fit_bundle(spark, tables_dir, seed)
+    bundle, held = fit_bundle(spark, tables_dir, seed, strict, max_rounds)
     path = bundle_path or scratch_path(spark, "model_bundle")
     bundle.save(path)
     return bundle.predict(held).select("row_id", F.col("label").cast("int").alias("label"), "score")
 
 
-def early_stopping_rounds(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+def early_stopping_rounds(
+    spark: SparkSession, tables_dir: str, seed: int = SEED, strict: bool = False, max_rounds: int = MD.MAX_ROUNDS
+) -> DataFrame:
     """Validation AUC of every boosting round and the round chosen (patience 100).
 
     The chosen model is the first `round` trees of the fitted ensemble, which is what a refit to
     that round gives.
     """
-    bundle, _held = fit_bundle(spark, tables_dir, seed)
+    bundle, _held = fit_bundle(spark, tables_dir, seed, strict, max_rounds)
     rows = [(r, a, r == bundle.rounds) for r, a in enumerate(bundle.validation_auc, start=1)]
     return spark.createDataFrame(rows, "round int, validation_auc double, chosen boolean")
 
 
 def score_rows(
-    spark: SparkSession, tables_dir: str, seed: int = SEED, bundle_path: str | None = None
+    spark: SparkSession, tables_dir: str, seed: int = SEED, bundle_path: str | None = None,
+    strict: bool = False, max_rounds: int = MD.MAX_ROUNDS,
 ) -> DataFrame:
     """Score every sample row with a saved bundle (fitted and saved first when no path is given)."""
     if bundle_path is None:
-        bundle, _held = fit_bundle(spark, tables_dir, seed)
+        bundle, _held = fit_bundle(spark, tables_dir, seed, strict, max_rounds)
         bundle_path = scratch_path(spark, "model_bundle")
         bundle.save(bundle_path)
     bundle = MD.ModelBundle.load(spark, bundle_path)
@@ -108,7 +118,8 @@ def score_rows(
 
 
 def model_job(
-    spark: SparkSession, tables_dir: str, seed: int = SEED, out_path: str | None = None
+    spark: SparkSession, tables_dir: str, seed: int = SEED, out_path: str | None = None,
+    strict: bool = False, max_rounds: int = MD.MAX_ROUNDS,
 ) -> DataFrame:
     """Train, save the bundle, score the evaluation rows and write their AUC/KS report.
 
@@ -116,7 +127,7 @@ def model_job(
     scores at `<out>/scores` and the segment and macro report at `<out>/report`.
     """
     out = out_path or scratch_path(spark, "model_job")
-    bundle, _held = fit_bundle(spark, tables_dir, seed)
+    bundle, _held = fit_bundle(spark, tables_dir, seed, strict, max_rounds)
     bundle.save(f"{out}/bundle")
     reloaded = MD.ModelBundle.load(spark, f"{out}/bundle")
     evals = _samples(spark, tables_dir).where(F.col("sample_set") == "eval")

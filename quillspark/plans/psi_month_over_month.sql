@@ -2,7 +2,7 @@
 WITH hist AS (SELECT ds, source, len(string_split(features, '_')) AS w, count(*) AS c
           FROM feature_snapshots WHERE features IS NOT NULL GROUP BY ALL),
 modal AS (SELECT ds, source, w FROM (SELECT *, row_number() OVER (PARTITION BY ds, source ORDER BY c DESC, w) AS rn FROM hist) WHERE rn = 1),
-runs AS (SELECT p.source, p.ds AS base, p.w FROM modal p JOIN modal m ON m.source = p.source AND m.ds = CAST(strftime(strptime(CAST(p.ds AS VARCHAR), '%Y%m') + INTERVAL 1 MONTH, '%Y%m') AS BIGINT)),
+runs AS (SELECT p.source, p.ds AS base, p.w FROM modal p JOIN (SELECT DISTINCT ds, source FROM feature_snapshots) m ON m.source = p.source AND m.ds = CAST(strftime(strptime(CAST(p.ds AS VARCHAR), '%Y%m') + INTERVAL 1 MONTH, '%Y%m') AS BIGINT)),
 comps AS (SELECT source, base, CAST(strftime(strptime(CAST(base AS VARCHAR), '%Y%m') + INTERVAL 1 MONTH, '%Y%m') AS BIGINT) AS ds FROM runs),
 months AS (SELECT source, base, base AS ds FROM runs UNION ALL SELECT source, base, ds FROM comps),
 rows_ AS (SELECT m.source, m.base, f.ds, f.features, unnest(range(0, r.w)) AS i

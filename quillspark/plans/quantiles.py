@@ -12,8 +12,8 @@ from quillspark.operators.features import (
     counts_at_width,
     long_features,
     long_features_by_partition,
-    modal_width,
     modal_widths_of,
+    partition_widths,
     slot_value_counts,
     width_histogram,
     width_table,
@@ -158,19 +158,21 @@ def run_quantile_backfill(
         wtab = spark.createDataFrame(list(good.items()), "ds bigint, width int")
         counts = counts_at_width(slots, wtab, ["ds"])
         edges = edges_from_value_counts(counts, ["ds", "feature"], count_col="n")
-        out = edges.select(
+        out = checkpointed(edges.select(
             F.col("feature").alias("feature_index"),
             F.col("edges").alias("quantiles"),
             "ds",
             F.lit(source_name).alias("source_name"),
-        )
-        (
-            out.repartition("ds", "source_name").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ds", "source_name").orc(store_path)
-        )
-        spark.createDataFrame([(m, source_name) for m in sorted(good)], "ds bigint, source_name string") \
-            .write.mode("append").parquet(log_path)
+        ))
+        # A month is recorded as soon as it is stored, so a stopped run repeats only unfinished ones.
+        for m in sorted(good):
+            (
+                out.where(F.col("ds") == m).coalesce(1).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("ds", "source_name").orc(store_path)
+            )
+            spark.createDataFrame([(m, source_name)], "ds bigint, source_name string") \
+                .write.mode("append").parquet(log_path)
     return report
 
 
@@ -272,13 +274,14 @@ def snapshot_ingest(spark: SparkSession, tables_dir: str, out_path: str | None =
     """Load the raw snapshot, check every (ds, source) for one width and quarantine rows that break it.
 
     Good rows go to `<out>/good`, bad rows (NULL features or another width) to `<out>/quarantine`,
-    both partitioned by ds and source, in one pass over the input. Returns one summary row per
+    both partitioned by ds and source. The input is read twice, for the widths and for the rows; a
+    large month is written by many tasks. Returns one summary row per
     partition: rows, expected width, bad rows and rows loaded after 00:00 of the eighth day of
     the following month.
     """
     out = out_path or scratch_path(spark, "snapshot_ingest")
     snaps = _snapshots(spark, tables_dir)
-    widths = bounded_broadcast(modal_width(snaps, ["ds", "source"]))
+    widths = F.broadcast(partition_widths(snaps))  # one row per month and source
     flagged = snaps.join(widths, ["ds", "source"], "left").withColumn(
         "quality",
         F.when(
@@ -289,7 +292,7 @@ def snapshot_ingest(spark: SparkSession, tables_dir: str, out_path: str | None =
     )
     (
         flagged.select("user_id", "features", "etl_time", "width", "quality", "ds", "source")
-        .repartition("quality", "ds", "source")
+        .hint("rebalance", F.col("quality"), F.col("ds"), F.col("source"))
         .write.partitionBy("quality", "ds", "source")
         .parquet(out)
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from quillspark.functions.kv import KV_NUMBER
 from quillspark.functions.packed import SLOT_NUMBER
 from quillspark.operators.enrich import enrich
-from quillspark.plans import drift, metrics
+from quillspark.operators.model import running_sums
+from quillspark.plans import drift, metrics, quantiles
 from quillspark.session import scratch_path
 
 
@@ -56,3 +57,21 @@ def test_no_pause_when_nothing_is_left_to_retry(spark):
     got = enrich(requests, endpoint).responses.collect()
     assert [r.status for r in got] == ["ok", "ok"]
     assert endpoint.pauses == 0
+
+
+def test_month_with_null_features_only_is_compared(spark):
+    folder = scratch_path(spark, "snapshots")
+    rows = [(i, f"{i}_7", 202401, "app") for i in range(4)] + [(i, None, 202402, "app") for i in range(2)]
+    snaps = spark.createDataFrame(rows, "user_id bigint, features string, ds bigint, source string")
+    snaps.withColumn("etl_time", F.lit("2024-03-01 00:00:00").cast("timestamp_ntz")).write.parquet(
+        f"{folder}/feature_snapshots.parquet"
+    )
+    got = {tuple(r) for r in drift.psi_month_over_month(spark, folder).collect()}
+    assert got == {("app", "num0", 202402, None), ("app", "num1", 202402, None)}
+    summary = {tuple(r) for r in quantiles.snapshot_ingest(spark, folder).collect()}
+    assert summary == {(202401, "app", 4, 2, 0, 4), (202402, "app", 2, None, 2, 0)}
+
+
+def test_round_margins_are_running_sums(spark):
+    sums = spark.createDataFrame([([0.5, 0.25, -1.0],)], "v array<double>").select(running_sums("v")).first()[0]
+    assert sums == [0.5, 0.75, -0.25]
