@@ -72,8 +72,9 @@ def gathered(
         held.append(entry)
         n += len(entry[0])
         if n >= size:
-            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            joined = map(np.concatenate, zip(*held, strict=True))
             held, n = [], 0
+            yield tuple(joined)
     if n:
         yield tuple(map(np.concatenate, zip(*held, strict=True)))
 

@@ -136,7 +136,7 @@ def frequent_words(docs: DataFrame) -> Frequencies:
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = (hash_words(batch.column("text"), WORDS).hashes for batch in slices(batches))
-        for found, *_ in gathered((h, h, h) for h in hashes):
+        for found, *_ in gathered((h, h[:0], h[:0]) for h in hashes):
             values, counts = np.unique(found, return_counts=True)
             often = counts >= max(3, len(found) // (2 * WORD_SHARE))
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64())], names=["hash", "n"])

@@ -16,7 +16,7 @@ import pyarrow.compute
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text hashed at once; a longer single text is still hashed whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def byte_table(separators: bytes, fold_case: bool = False) -> np.ndarray:
