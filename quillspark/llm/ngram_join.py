@@ -221,8 +221,8 @@ def overlaps(owner_a: np.ndarray, owner_b: np.ndarray, tokens_a: np.ndarray, tok
     return result
 
 
-def compare_blocks(table: pa.Table, left: int, right: int, percent: int) -> pa.Table:
-    """Links between the sets of two blocks: each linked set with the least it is connected to here.
+def compare_blocks(table: pa.Table, left: int, right: int, size: int, percent: int) -> pa.Table:
+    """Links between the texts of two blocks: each linked text with the least it is connected to here.
 
     `links` counts the documents whose sets are similar.
     """
@@ -230,9 +230,14 @@ def compare_blocks(table: pa.Table, left: int, right: int, percent: int) -> pa.T
     for block in (left, right):
         rows = table.filter(pa.compute.equal(table.column("block"), block))
         rows = rows.take(pa.array(np.unique(rows.column("doc_id").to_numpy(), return_index=True)[1]))
-        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
-        sizes = np.array([len(x) for x in sets])
-        sides.append((rows.column("doc_id").to_numpy(), rows.column("copies").to_numpy(), sizes, np.repeat(np.arange(len(sets)), sizes), np.concatenate([*sets, np.zeros(0, np.uint64)])))
+        owners, tokens, n = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+        for batch in slices(rows.to_batches()):
+            owner, hashes = shingle_sets(batch.column("text"), size)
+            owners.append(owner + n)
+            tokens.append(hashes)
+            n += batch.num_rows
+        owner = np.concatenate(owners)
+        sides.append((rows.column("doc_id").to_numpy(), rows.column("copies").to_numpy(), np.bincount(owner, minlength=n), owner, np.concatenate(tokens)))
     (ids_a, copies_a, n_a, owner_a, tokens_a), (ids_b, copies_b, n_b, owner_b, tokens_b) = sides
     shared = overlaps(owner_a, owner_b, tokens_a, tokens_b, (len(ids_a), len(ids_b)))
     similar = 100 * shared.astype(np.float64) >= percent * (n_a[:, None] + n_b - shared.astype(np.float64))
@@ -321,27 +326,18 @@ def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
     totals = checkpointed(totals)
     tasks = 1 + int(totals.where("blocks = 1").agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0] * 2)
 
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            owner, hashes = shingle_sets(batch.column("text"), size)
-            cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            sets = pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "copies", "component", "blocks")), sets],
-                                             names=["doc_id", "copies", "component", "blocks", "shingles"])
-
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return compare_blocks(table, key[1].as_py(), key[2].as_py(), percent)
+        return compare_blocks(table, key[1].as_py(), key[2].as_py(), size, percent)
 
     chosen = members.join(totals.select("component", "blocks"), "component")
-    sets = docs.join(chosen, "doc_id").select("doc_id", "text", "copies", "component", "blocks").mapInArrow(
-        with_sets, "doc_id bigint, copies bigint, component bigint, blocks int, shingles binary"
-    )
+    # Texts travel to the comparison, as they compress and hashes of their shingles do not.
+    texts = docs.join(chosen, "doc_id")
     alone = F.col("blocks") == 1
     block = F.when(alone, 0).otherwise(F.pmod(F.xxhash64("doc_id"), "blocks")).cast("int")
-    sets = sets.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    texts = texts.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # Small groups are negative numbers of tasks, large ones are named by their component.
     task = F.when(alone, -1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
-    keyed = sets.select("doc_id", "copies", "shingles", "block", task.alias("task"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    keyed = texts.select("doc_id", "copies", "text", "block", task.alias("task"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
     return keyed.groupBy("task", "low", "high").applyInArrow(compare, "doc_id bigint, other bigint, links bigint")
 
 
