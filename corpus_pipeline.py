@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm.benchmark_overlap import mark_benchmark_words, remove_marked
+from quillspark.llm.components import stored
 from quillspark.llm.language_id import UNKNOWN, fit_languages, identify_language
 from quillspark.llm.line_boilerplate import remove_shared_lines
 from quillspark.llm.ngram_join import similar_documents
@@ -45,7 +46,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    kept = similar_documents(docs).where("component_id = doc_id").select("doc_id")
+    kept = stored(similar_documents(docs).where("component_id = doc_id").select("doc_id"))
     return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
 
 

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillspark.session import checkpointed
+from quillspark.session import checkpointed, scratch_path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` as a table in the shared checkpoint folder.
+
+    Spark knows the size of a stored table, so it joins a small one without shuffling the other side.
+    """
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

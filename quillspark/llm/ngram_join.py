@@ -11,16 +11,17 @@ within each group, in blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillspark.llm.components import connected_components
+from quillspark.llm.components import connected_components, stored
 from quillspark.llm.hash_groups import Entries, gathered, group_starts, links_of, widespread
 from quillspark.llm.word_hashes import BASE, WHITE_SPACE, Words, byte_table, hash_words, mix, slices, window_hashes
 from quillspark.session import checkpointed
@@ -319,25 +320,42 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Compares the whole sets of all members of each candidate group.
 
-    Small groups share tasks. A large group is cut into blocks, and each pair of blocks is a task.
+    Small groups share tasks. A large group is cut into blocks by the sizes of its sets. Each pair of blocks
+    is a task, to which only members go whose size some set of the other block may match.
     """
+    # Sizes of similar sets differ by one class at most.
+    members = members.withColumn("size_class", F.floor(F.log("n_shingles") / math.log(100.5 / percent)).cast("int"))
     weight = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)
-    totals = members.groupBy("component").agg(F.count("*").alias("n"), F.ceil(weight).cast("int").alias("blocks"), weight.alias("weight")).where("n > 1")
-    totals = checkpointed(totals)
-    tasks = 1 + int(totals.where("blocks = 1").agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0] * 2)
+    classes = members.groupBy("component", "size_class").agg(F.count("*").alias("n"), weight.alias("weight"))
+    group = Window.partitionBy("component")
+
+    def weight_up_to(step: int) -> Column:
+        upward = group.orderBy("size_class").rangeBetween(Window.unboundedPreceding, step)
+        return F.coalesce(F.sum("weight").over(upward), F.lit(0.0))
+
+    classes = checkpointed(classes.select(
+        "component", "size_class", "weight", weight_up_to(-2).alias("from"), weight_up_to(-1).alias("start"), weight_up_to(1).alias("to"),
+        (F.sum("weight").over(group) <= 1).alias("alone"), F.sum("n").over(group).alias("n"),
+    ).where("n > 1"))
+    tasks = 1 + int(classes.where("alone").agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0] * 2)
+
+    def block(position: Column) -> Column:
+        return F.when(F.col("alone"), 0).otherwise(F.floor(position)).cast("int")
+
+    # Small groups are negative numbers of tasks, large ones are named by their component.
+    task = F.when(F.col("alone"), -1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    chosen = stored(members.join(classes.drop("n"), ["component", "size_class"]).select(
+        "doc_id", "copies", task.alias("task"), block(F.col("start") + share * F.col("weight")).alias("block"),
+        block(F.col("from")).alias("from"), block(F.col("to")).alias("to"),
+    ))
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return compare_blocks(table, key[1].as_py(), key[2].as_py(), size, percent)
 
-    chosen = members.join(totals.select("component", "blocks"), "component")
     # Texts travel to the comparison, as they compress and hashes of their shingles do not.
-    texts = docs.join(chosen, "doc_id")
-    alone = F.col("blocks") == 1
-    block = F.when(alone, 0).otherwise(F.pmod(F.xxhash64("doc_id"), "blocks")).cast("int")
-    texts = texts.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # Small groups are negative numbers of tasks, large ones are named by their component.
-    task = F.when(alone, -1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
-    keyed = texts.select("doc_id", "copies", "text", "block", task.alias("task"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    texts = docs.join(chosen, "doc_id").withColumn("with", F.explode(F.sequence("from", "to")))
+    keyed = texts.select("doc_id", "copies", "text", "block", "task", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
     return keyed.groupBy("task", "low", "high").applyInArrow(compare, "doc_id bigint, other bigint, links bigint")
 
 
