@@ -1,8 +1,9 @@
 """Removes lines that many sites share: licences, menus, notices.
 
 One aggregation gives every line hash a HyperLogLog sketch of the sites it occurs on. Sketches
-merge on the map side, so a line on a million pages of a site costs one row a task. Lines whose
-estimate is too close to the limit for the sketch's error get an exact count of distinct sites.
+merge on the map side, so a line on a million pages of a site costs one row a task. The few lines
+whose estimate comes near the limit get an exact count. In it copies of a document count as one, so
+that the text of a page which many sites copied is not taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -10,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.session import checkpointed
+from quillspark.llm.components import stored
+from quillspark.llm.ngram_join import similar_documents
 
 MIN_SITES = 10
 # 2**10 registers: a relative standard error of about 3 %.
 SKETCH_BITS = 10
-# Standard errors around the limit within which sites are counted exactly.
+# Standard errors below the limit from which sites are counted exactly.
 MARGIN = 4
-# Documents made of shared lines beyond this share are copies, not pages with boilerplate.
-MAX_SHARE = 0.5
+# Near copies have most lines in common. Documents with less than this share of widespread lines are not searched for them.
+COPIED_SHARE = 0.1
 
 
 def _line_hash(line: Column) -> Column:
@@ -28,45 +30,43 @@ def _line_hash(line: Column) -> Column:
 def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of the non-blank lines that occur on at least `min_sites` different sites.
 
-    `docs` has text and source; lines end at a line feed and count without the spaces around
-    them. Null texts have no lines, and rows without a source count for no site.
+    `docs` has doc_id, text and source; lines end at a line feed and count without the spaces around
+    them. Null texts have no lines, and rows without a source count for no site. Of equal and
+    nearly equal documents only the one with the smallest doc_id counts.
     """
-    lines = docs.where("source is not null").select("source", F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line") != "")
-    lines = lines.select("source", _line_hash(F.col("line")).alias("line_hash"))
+    docs = docs.where("source is not null")
+    lines = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.length("text").alias("size"), F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.where(F.trim("line") != "").withColumn("line_hash", _line_hash(F.col("line")))
     sites = lines.groupBy("line_hash").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS))).alias("sites"))
-    error = MARGIN * 1.04 / 2 ** (SKETCH_BITS / 2)
-    low, high = min_sites * (1 - error), min_sites * (1 + error)
-    # The aggregate is read twice below; a stored copy of the few lines near or above the limit spares the second run.
-    candidates = checkpointed(sites.where(F.col("sites") >= F.lit(low).cast("bigint")))
-    near = candidates.where(F.col("sites") <= F.ceil(F.lit(high)))
-    exact = (
-        lines.join(near.select("line_hash"), "line_hash", "left_semi")
-        .distinct().groupBy("line_hash").count().where(F.col("count") >= min_sites)
-    )
-    return candidates.where(F.col("sites") > F.ceil(F.lit(high))).select("line_hash").unionByName(exact.select("line_hash"))
+    low = min_sites * (1 - MARGIN * 1.04 / 2 ** (SKETCH_BITS / 2))
+    widespread = stored(sites.where(F.col("sites") >= F.lit(low).cast("bigint")).select("line_hash"))
+    held = stored(lines.join(widespread, "line_hash", "left_semi").select("line_hash", "doc_id", "source", "text_hash", "size", F.length("line").alias("chars")))
+
+    copied = held.groupBy("doc_id").agg(F.sum("chars").alias("chars"), F.max("size").alias("size")).where(F.col("chars") >= COPIED_SHARE * F.col("size"))
+    groups = similar_documents(docs.join(stored(copied.select("doc_id")), "doc_id", "left_semi")).select("doc_id", "component_id")
+    document = F.coalesce("component_id", "text_hash").alias("document")
+    first = held.join(groups, "doc_id", "left").groupBy("line_hash", document).agg(F.min(F.struct("doc_id", "source")).alias("first"))
+    return first.select("line_hash", "first.source").distinct().groupBy("line_hash").count().where(F.col("count") >= min_sites).select("line_hash")
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Documents without the lines that at least `min_sites` sites share.
 
-    `docs` has doc_id (bigint), text and source. A document keeps its text if shared lines make up
-    more than `max_share` of its characters: it is a copy of other documents, which removing
-    lines would mutilate and near-duplicate search handles. The result has doc_id, text, n_lines
+    `docs` has doc_id (bigint), text and source. Shared lines go whatever their share of a document,
+    so a page of nothing else becomes empty. The result has doc_id, text, n_lines
     (non-blank ones) and n_removed. Null and empty texts stay; repeated rows stay repeated.
     """
-    shared = shared_lines(docs, min_sites)
+    shared = stored(shared_lines(docs, min_sites))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.trim("line") != "")
     lines = lines.select("doc_id", "place", _line_hash(F.col("line")).alias("line_hash"))
     removed = lines.join(shared, "line_hash", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda x, i: ~F.coalesce(F.array_contains("places", i), F.lit(False)))
-    text = F.array_join(kept, "\n")
-    whole = F.col("places").isNull() | (F.length(text) < (1 - max_share) * F.length("text"))
+    kept = F.filter(parts, lambda x, i: ~F.array_contains("places", i))
     n_lines = F.size(F.filter(parts, lambda x: F.trim(x) != ""))
     return docs.select("doc_id", "text").join(removed, "doc_id", "left").select(
-        "doc_id", F.when(whole, F.col("text")).otherwise(text).alias("text"),
+        "doc_id", F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("bigint").alias("n_lines"),
-        F.when(whole, 0).otherwise(F.size("places")).cast("bigint").alias("n_removed"),
+        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("bigint").alias("n_removed"),
     )
 
 
