@@ -2,13 +2,14 @@
 
 The tree is fitted on a bounded sample; every vector is then filed in its leaf. A query walks the
 tree with a priority queue of branches, most promising first, and collects leaves until it has
-as many as the calibration found necessary. Leaves are scored where they lie, in blocks.
+as many as the calibration found necessary and these hold enough vectors for a full answer.
+Leaves are scored where they lie, in blocks.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -74,13 +75,18 @@ def file_vectors(tree: KMeansTree, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def best_leaves(tree: KMeansTree, query: np.ndarray, visits: int) -> list[int]:
-    """The first `visits` leaves that the queue of branches, highest inner product first, yields."""
-    queue, leaves, order = [(0.0, 0, tree)], [], 1
-    while queue and len(leaves) < visits:
+def best_leaves(tree: KMeansTree, query: np.ndarray, visits: int, sizes: Mapping[int, int] | None = None, least: int = 0) -> list[int]:
+    """The first leaves that the queue of branches, highest inner product first, yields.
+
+    There are at least `visits` of them. With `sizes`, the vectors in each leaf, they also hold at
+    least `least` vectors, if the tree has as many.
+    """
+    queue, leaves, order, held = [(0.0, 0, tree)], [], 1, 0
+    while queue and (len(leaves) < visits or sizes is not None and held < least):
         _, _, node = heapq.heappop(queue)
         if node.centres is None:
             leaves.append(node.leaf)
+            held += sizes.get(node.leaf, 0) if sizes else 0
             continue
         for score, child in zip((node.centres @ query).tolist(), node.children, strict=True):
             heapq.heappush(queue, (-score, order, child))
@@ -139,7 +145,8 @@ def nearest_vectors(table: DataFrame, query_every: int = QUERY_EVERY, nearest: i
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, visits = shared.value
         for batch in batches:
-            wanted = [best_leaves(known, q, visits) for q in matrix(batch.column("embedding"))]
+            # A query may find itself, hence one more than wanted.
+            wanted = [best_leaves(known, q, visits, sizes, nearest + 1) for q in matrix(batch.column("embedding"))]
             row = np.repeat(np.arange(batch.num_rows), [len(x) for x in wanted])
             yield pa.RecordBatch.from_arrays(
                 [*(c.take(pa.array(row)) for c in batch.columns), pa.array([x for w in wanted for x in w], pa.int32())],
@@ -169,8 +176,8 @@ def nearest_vectors(table: DataFrame, query_every: int = QUERY_EVERY, nearest: i
     filed = checkpointed(filed.mapInArrow(file_all, "vec_id bigint, embedding array<float>, leaf int"))
     # A leaf with many vectors is dealt out in blocks, each of which all of its queries visit.
     # The sample bounds the number of leaves, so the driver can hold a number for each.
-    counts = {r.leaf: -(-r["count"] // BLOCK_ROWS) for r in filed.groupBy("leaf").count().collect()}
-    blocks = F.element_at(F.array(*(F.lit(counts.get(i, 1)) for i in range(leaves))), F.col("leaf") + 1)
+    sizes = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().collect()}
+    blocks = F.element_at(F.array(*(F.lit(-(-sizes.get(i, 1) // BLOCK_ROWS)) for i in range(leaves))), F.col("leaf") + 1)
     filed = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
     queries = rows.where(F.col("vec_id") % query_every == 0).select(F.col("vec_id").alias("query_id"), "embedding")
     queries = queries.mapInArrow(route, "query_id bigint, embedding array<float>, leaf int")
