@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.session import checkpointed
@@ -28,7 +28,7 @@ BRANCHES = 8
 LEAF_ROWS = 400
 # Share of the true neighbours that the visited leaves must hold for the calibration queries.
 RECALL = 0.97
-# Vectors of a leaf that are scored together.
+# Vectors, and queries, of a leaf that are scored together.
 BLOCK_ROWS = 4096
 
 
@@ -147,11 +147,7 @@ def nearest_vectors(table: DataFrame, query_every: int = QUERY_EVERY, nearest: i
         for batch in batches:
             # A query may find itself, hence one more than wanted.
             wanted = [best_leaves(known, q, visits, sizes, nearest + 1) for q in matrix(batch.column("embedding"))]
-            row = np.repeat(np.arange(batch.num_rows), [len(x) for x in wanted])
-            yield pa.RecordBatch.from_arrays(
-                [*(c.take(pa.array(row)) for c in batch.columns), pa.array([x for w in wanted for x in w], pa.int32())],
-                names=[*batch.schema.names, "leaf"],
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(wanted, pa.list_(pa.int32()))], names=[*batch.schema.names, "leaves"])
 
     def score(key: tuple[pa.Scalar, ...], queries: pa.Table, filed: pa.Table) -> pa.Table:
         out: list[list[np.ndarray]] = [[], [], []]
@@ -174,19 +170,44 @@ def nearest_vectors(table: DataFrame, query_every: int = QUERY_EVERY, nearest: i
     rank_of_equal = F.row_number().over(Window.partitionBy("code", "embedding").orderBy("vec_id"))
     filed = rows.withColumn("twin", rank_of_equal).where(F.col("twin") <= nearest + 1).select("vec_id", "embedding")
     filed = checkpointed(filed.mapInArrow(file_all, "vec_id bigint, embedding array<float>, leaf int"))
-    # A leaf with many vectors is dealt out in blocks, each of which all of its queries visit.
-    # The sample bounds the number of leaves, so the driver can hold a number for each.
-    sizes = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().collect()}
-    blocks = F.element_at(F.array(*(F.lit(-(-sizes.get(i, 1) // BLOCK_ROWS)) for i in range(leaves))), F.col("leaf") + 1)
-    filed = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
+    sizes = leaf_sizes(filed)
     queries = rows.where(F.col("vec_id") % query_every == 0).select(F.col("vec_id").alias("query_id"), "embedding")
-    queries = queries.mapInArrow(route, "query_id bigint, embedding array<float>, leaf int")
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    found = queries.groupBy("leaf", "block").cogroup(filed.groupBy("leaf", "block")).applyInArrow(score, result)
+    # Stored with a list of leaves, a query takes one row however many it visits.
+    queries = checkpointed(queries.mapInArrow(route, "query_id bigint, embedding array<float>, leaves array<int>"))
+    queries, filed = deal_blocks(queries.select("query_id", "embedding", F.explode("leaves").alias("leaf")), filed, sizes, leaves)
+    block = ["leaf", "query_block", "block"]
+    found = queries.groupBy(*block).cogroup(filed.groupBy(*block)).applyInArrow(score, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
 
+def leaf_sizes(rows: DataFrame) -> dict[int, int]:
+    """Rows of each leaf. The sample bounds the number of leaves, so the driver can hold them."""
+    return {r.leaf: r["count"] for r in rows.groupBy("leaf").count().collect()}
+
+
+def deal_blocks(queries: DataFrame, filed: DataFrame, sizes: Mapping[int, int], leaves: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with `query_block` and `block`, so that every query of a leaf meets every vector of it once.
+
+    A leaf with many vectors or many queries is thus scored in many groups of bounded size.
+    """
+
+    def blocks(rows: Mapping[int, int]) -> Column:
+        return F.element_at(F.array(*(F.lit(-(-rows.get(i, 1) // BLOCK_ROWS)) for i in range(leaves))), F.col("leaf") + 1)
+
+    def own(key: str, n: Column) -> Column:
+        return F.pmod(F.xxhash64(key), n).cast("int")
+
+    def each(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    of_queries, of_vectors = blocks(leaf_sizes(queries)), blocks(sizes)
+    return (
+        queries.withColumn("query_block", own("query_id", of_queries)).withColumn("block", each(of_vectors)),
+        filed.withColumn("block", own("vec_id", of_vectors)).withColumn("query_block", each(of_queries)),
+    )
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
     """Places of the n highest scores, ties to smaller ids, in that order."""
     least = np.partition(scores, -n)[-n]
