@@ -69,9 +69,9 @@ def train_validation_split(spark: SparkSession, tables_dir: str, seed: int = SEE
 
 
 def fit_bundle(
-    spark: SparkSession, tables_dir: str, seed: int = SEED, strict: bool = False, max_rounds: int = MD.MAX_ROUNDS
+    spark: SparkSession, tables_dir: str, seed: int = SEED, strict: bool = False, max_rounds: int | None = None
 ):
-    """Bundle and hold-out of the training samples, after at most `max_rounds` rounds of boosting.
+    """Bundle and hold-out of the training samples; `max_rounds` limits boosting, which otherwise ends by patience.
 
     Values that are not numbers are dropped; with `strict` they fail the job.
     """
@@ -82,7 +82,7 @@ def fit_bundle(
 
 def train_classifier(
     spark: SparkSession, tables_dir: str, seed: int = SEED, bundle_path: str | None = None,
-    strict: bool = False, max_rounds: int = MD.MAX_ROUNDS,
+    strict: bool = False, max_rounds: int | None = None,
 ) -> DataFrame:
     """Fit the classifier, save the bundle, and score the held-out rows it never saw."""
     bundle, held = fit_bundle(spark, tables_dir, seed, strict, max_rounds)
@@ -92,7 +92,7 @@ def train_classifier(
 
 
 def early_stopping_rounds(
-    spark: SparkSession, tables_dir: str, seed: int = SEED, strict: bool = False, max_rounds: int = MD.MAX_ROUNDS
+    spark: SparkSession, tables_dir: str, seed: int = SEED, strict: bool = False, max_rounds: int | None = None
 ) -> DataFrame:
     """Validation AUC of every boosting round and the round chosen (patience 100).
 
@@ -106,7 +106,7 @@ def early_stopping_rounds(
 
 def score_rows(
     spark: SparkSession, tables_dir: str, seed: int = SEED, bundle_path: str | None = None,
-    strict: bool = False, max_rounds: int = MD.MAX_ROUNDS,
+    strict: bool = False, max_rounds: int | None = None,
 ) -> DataFrame:
     """Score every sample row with a saved bundle (fitted and saved first when no path is given)."""
     if bundle_path is None:
@@ -119,7 +119,7 @@ def score_rows(
 
 def model_job(
     spark: SparkSession, tables_dir: str, seed: int = SEED, out_path: str | None = None,
-    strict: bool = False, max_rounds: int = MD.MAX_ROUNDS,
+    strict: bool = False, max_rounds: int | None = None,
 ) -> DataFrame:
     """Train, save the bundle, score the evaluation rows and write their AUC/KS report.
 

@@ -55,3 +55,20 @@ def test_tree_prefix_scores_equal_a_refit(spark):
     c = sorted((r["row_id"], round(r["score"], 12)) for r in full.collect())
     d = sorted((r["row_id"], round(r["score"], 12)) for r in mine.collect())
     assert c == d
+
+
+def test_boosting_goes_on_until_patience_ends_it(spark, monkeypatch):
+    # A made-up course of the validation AUC, which rises for 350 rounds.
+    class Classifier:
+        def __init__(self, rounds, seed):
+            self.rounds = rounds
+
+        def fit(self, rows):
+            return self.rounds
+
+    monkeypatch.setattr(MD, "_classifier", Classifier)
+    monkeypatch.setattr(MD, "round_auc", lambda rounds, held: [min(r, 350) / 400 for r in range(1, rounds + 1)])
+    df = spark.createDataFrame([(1, "a:1", 1)], "row_id bigint, libsvm_feature string, label int")
+    vocab = spark.createDataFrame([("a", 0)], "key string, idx int")
+    assert MD.train_classifier(df, vocab)[0].rounds == 350
+    assert MD.train_classifier(df, vocab, max_rounds=120)[0].rounds == 120
