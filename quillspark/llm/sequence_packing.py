@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.llm.ngram_join import similar_documents
 from quillspark.llm.token_records import encoded, tokenizer_definition
 from quillspark.session import checkpointed
 
@@ -123,7 +124,13 @@ def token_lengths(docs: DataFrame, definition: str, by_word: bool = True) -> Dat
     return encoded(keyed, definition, by_word, "doc_id bigint, source string, cluster bigint, length int", measured)
 
 
+def cluster_near_copies(lengths: DataFrame, docs: DataFrame) -> DataFrame:
+    """`lengths` with one cluster for each group of near copies among `docs`; texts without words keep theirs."""
+    groups = similar_documents(docs).where("n_shingles > 0").select("doc_id", "component_id")
+    return lengths.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("component_id", "cluster")).drop("component_id")
+
+
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 tokens."""
+    """Every document's place in training sequences of 2,048 tokens, near copies in different ones."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_sequences(token_lengths(docs, tokenizer_definition()))
+    return pack_sequences(cluster_near_copies(token_lengths(docs, tokenizer_definition()), docs))
