@@ -36,8 +36,11 @@ class BestFit:
         self.taken: list[int] = []
         self.marks: list[int] = []
 
-    def add(self, length: int, marks: int) -> tuple[int, int]:
-        """The bin for an item, and the item's place in it. Items that share a mark never meet."""
+    def add(self, length: int, marks: int, places: int = 0) -> tuple[int, int]:
+        """The bin for an item, and the item's place in it.
+
+        Items that share a mark never meet. Of the bits in `places` the item takes one that is free in its bin.
+        """
         above = self.rooms >> length
         room = length
         while above:
@@ -45,22 +48,23 @@ class BestFit:
             room += skip
             bins = self.by_room[room]
             for k, b in enumerate(bins):
-                if not self.marks[b] & marks:
+                if not self.marks[b] & marks and (not places or self.marks[b] & places != places):
                     bins[k] = bins[-1]
                     bins.pop()
                     if not bins:
                         self.rooms ^= 1 << room
-                    return self._put(b, length, marks)
+                    return self._put(b, length, marks, places)
             above >>= skip + 1
             room += 1
         self.taken.append(0)
         self.marks.append(0)
-        return self._put(len(self.taken) - 1, length, marks)
+        return self._put(len(self.taken) - 1, length, marks, places)
 
-    def _put(self, b: int, length: int, marks: int) -> tuple[int, int]:
+    def _put(self, b: int, length: int, marks: int, places: int) -> tuple[int, int]:
         place = self.taken[b]
         self.taken[b] += length
-        self.marks[b] |= marks
+        free = places & ~self.marks[b]
+        self.marks[b] |= marks | free & -free
         room = self.capacity - self.taken[b]
         if room:
             self.by_room[room].append(b)
@@ -89,7 +93,6 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, source_places: int
         # A bit for each place of each source, then one for each cluster with several members here.
         sources = {s: i for i, s in enumerate(dict.fromkeys(r["source"] for r in rows))}
         clusters = {c: i for i, c in enumerate((c for c, n in copies.items() if n > 1 and c is not None), len(sources) * source_places)}
-        used: Counter = Counter()
         bins, out, full = BestFit(capacity), [], 0
         for r in rows:
             pieces, rest = divmod(r["length"], capacity)
@@ -98,10 +101,8 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, source_places: int
                 out.append((-full, r["doc_id"], k, 0, capacity))
             if rest:
                 marks = 1 << clusters[r["cluster"]] if r["cluster"] in clusters else 0
-                if r["source"] is not None:
-                    marks |= 1 << (sources[r["source"]] * source_places + used[r["source"]] % source_places)
-                    used[r["source"]] += 1
-                b, place = bins.add(rest, marks)
+                places = 0 if r["source"] is None else ((1 << source_places) - 1) << (sources[r["source"]] * source_places)
+                b, place = bins.add(rest, marks, places)
                 out.append((b, r["doc_id"], pieces, place, rest))
         number, doc_id, piece, place, length = zip(*out, strict=True)
         # Bins of whole pieces count down from -1; adding the others' number gives each its own.
