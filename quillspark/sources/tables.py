@@ -20,6 +20,14 @@ QUANTILE_EDGES = T.StructType([
     T.StructField("source_name", T.StringType()),
 ])
 
+PSI_REPORTS = T.StructType([
+    T.StructField("feature_index", T.StringType()),
+    T.StructField("psi_between", T.StringType()),
+    T.StructField("psi_score", T.DoubleType()),
+    T.StructField("ds", T.LongType()),
+    T.StructField("source", T.StringType()),
+])
+
 KV_SAMPLES = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("libsvm_feature", T.StringType()),
@@ -66,6 +74,7 @@ TOKEN_VOCAB = T.StructType([
 SCHEMAS = {
     "feature_snapshots": FEATURE_SNAPSHOTS,
     "quantile_edges": QUANTILE_EDGES,
+    "psi_reports": PSI_REPORTS,
     "kv_samples": KV_SAMPLES,
     "model_scores": MODEL_SCORES,
     "prompt_inputs": PROMPT_INPUTS,
