@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.operators import corpus as C
 from quillspark.plans.common import table
-from quillspark.session import scratch_path
+from quillspark.session import checkpointed, scratch_path
 from quillspark.sources.scans import scan_text_lines as _scan_lines
+from quillspark.sources.text_files import FILE_NUMBER, LINE_PLACE, read_text_lines, with_line_position
 
 SPLITS = ("train", "eval")
+LINE_KEYS = ("doc_id", "line_no")
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +48,8 @@ def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_token_blocks(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
     """Blocks of 32 ids per pack group of one split."""
     lines = _scan_lines(_corpus(spark, tables_dir), split)
-    positioned = C.line_positions(lines, split_col=None)
-    return C.pack_blocks(positioned, _vocab(spark, tables_dir))
+    encoded = C.encode_lines(lines, _vocab(spark, tables_dir), LINE_KEYS)
+    return C.pack_blocks(C.line_positions(encoded, split_col=None))
 
 
 def causal_lm_labels(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
@@ -56,8 +60,17 @@ def causal_lm_labels(spark: SparkSession, tables_dir: str, split: str = "train")
 
 def corpus_blocks(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Blocks of both splits, each split packed on its own."""
-    positioned = C.line_positions(corpus_lines(corpus), split_col="split")
-    return C.with_labels(C.pack_blocks(positioned, vocabulary, group_cols=("split",)))
+    encoded = C.encode_lines(corpus_lines(corpus), vocabulary, ("split", *LINE_KEYS))
+    return C.with_labels(C.pack_blocks(C.line_positions(encoded), ("split",)))
+
+
+def _stored_blocks(blocks: DataFrame, out: str) -> DataFrame:
+    """Write blocks to one folder per split and return them as stored."""
+    blocks.write.mode("overwrite").partitionBy("split").parquet(out)
+    return blocks.sparkSession.read.schema(
+        "pack_group bigint, block_no int, input_ids array<int>, attention_mask array<int>, "
+        "labels array<int>, split string"
+    ).parquet(out).select("split", "pack_group", "block_no", "input_ids", "attention_mask", "labels")
 
 
 def corpus_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -65,13 +78,23 @@ def corpus_job(spark: SparkSession, tables_dir: str, out_path: str | None = None
 
     Returns the stored blocks.
     """
-    out = out_path or scratch_path(spark, "corpus_blocks")
     blocks = corpus_blocks(_corpus(spark, tables_dir), _vocab(spark, tables_dir))
-    blocks.write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.schema(
-        "pack_group bigint, block_no int, input_ids array<int>, attention_mask array<int>, "
-        "labels array<int>, split string"
-    ).parquet(out).select("split", "pack_group", "block_no", "input_ids", "attention_mask", "labels")
+    return _stored_blocks(blocks, out_path or scratch_path(spark, "corpus_blocks"))
+
+
+def corpus_folder_job(
+    spark: SparkSession, folders: dict[str, str], vocabulary: DataFrame, out_path: str | None = None, number_pattern: str = FILE_NUMBER
+) -> DataFrame:
+    """Token blocks of folders of plain text files, one folder for each split (`train`, `eval`, ...).
+
+    Lines are ordered by the number in their file's name (see `read_text_lines`), then by their place
+    in the file; blank lines count. The files are read once, into ids that are stored as lines before
+    they are numbered. Blocks are written to `<out>/split=<name>` and returned as stored.
+    """
+    read = [read_text_lines(spark, folder, number_pattern).withColumn("split", F.lit(split)) for split, folder in folders.items()]
+    encoded = [C.encode_lines(lines, vocabulary, ("split", *LINE_PLACE)) for lines in read]
+    lines = with_line_position(checkpointed(reduce(DataFrame.unionByName, encoded)), ("split",))
+    return _stored_blocks(C.with_labels(C.pack_blocks(lines, ("split",))), out_path or scratch_path(spark, "corpus_blocks"))
 
 
 def corpus_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

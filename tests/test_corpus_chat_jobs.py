@@ -17,10 +17,11 @@ def test_packing_concatenates_lines_and_drops_the_remainder(spark):
         [(1, 0, 0, "a b"), (1, 1, 1, "c"), (2, 0, 2, "zz\ta"), (3, 0, 3, "")],
         "doc_id bigint, line_no int, position bigint, text string",
     )
-    blocks = C.pack_blocks(lines, vocab, block_len=4).orderBy("block_no").collect()
+    encoded = C.encode_lines(lines, vocab, ["position"])
+    blocks = C.pack_blocks(encoded, block_len=4).orderBy("block_no").collect()
     assert [b["input_ids"] for b in blocks] == [[1, 10, 11, 1], [12, 1, 0, 10]]
     assert all(b["attention_mask"] == [1, 1, 1, 1] for b in blocks)
-    short = C.pack_blocks(lines.where("doc_id = 3"), vocab, block_len=4)
+    short = C.pack_blocks(encoded.where("position = 3"), block_len=4)
     assert short.count() == 0
 
 
