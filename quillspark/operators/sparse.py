@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.functions.kv import ZERO_SPELLINGS, is_number, kv_key, kv_raw, kv_token, kv_value, malformed_tokens
+from quillspark.operators.metrics import auc_ks_from_points, score_points
 from quillspark.operators.ordering import with_position
-from quillspark.session import bounded_broadcast
+from quillspark.session import bounded_broadcast, checkpointed
 
 # Largest vocabulary that is broadcast to the lookup join.
 VOCAB_BROADCAST_ROWS = 5_000_000
@@ -131,3 +132,27 @@ def kv_key_stats(samples: DataFrame) -> DataFrame:
         F.col("malformed").cast("bigint").alias("malformed"),
     )
     return per_key.unionByName(bad_row)
+
+
+def screen_keys(training: DataFrame) -> DataFrame:
+    """How well each key's value alone separates the labels: `key, samples, positives, auc, ks`.
+
+    `training` has row_id, libsvm_feature and a known label; copies of a row_id count once. A row
+    without the key, or whose value drops out, has value 0 for it. These rows are never built: what
+    a key's pairs leave of each label's total is its number of zeros. The table is read twice and reduced to one
+    row per (key, value), so a key that every row has costs no more than others.
+    """
+    rows = distinct_samples(training.select("row_id", "label"))
+    total = rows.agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).first()
+    pairs = parse_kv_features(training, keep=("label",))
+    value = F.coalesce(kv_value(F.col("raw"), strict=False), F.lit(0.0))
+    present = checkpointed(score_points(pairs.withColumn("value", value), ["key"], score_col="value"))
+    absent = present.groupBy("key").agg((F.lit(total["pos"]) - F.sum("pos")).alias("pos"), (F.lit(total["neg"]) - F.sum("neg")).alias("neg"))
+    absent = absent.where("pos + neg > 0").select("key", F.lit(0.0).alias("score"), "pos", "neg")
+    points = present.unionByName(absent).groupBy("key", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    kept = F.col("score") != 0
+    counts = present.groupBy("key").agg(
+        F.sum(F.when(kept, F.col("pos") + F.col("neg")).otherwise(0)).alias("samples"),
+        F.sum(F.when(kept, F.col("pos")).otherwise(0)).alias("positives"),
+    )
+    return counts.join(auc_ks_from_points(checkpointed(points), ["key"]), "key")

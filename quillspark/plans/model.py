@@ -38,6 +38,11 @@ def kv_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.kv_key_stats(S.distinct_samples(_samples(spark, tables_dir)))
 
 
+def kv_key_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and KS of each training key's value alone, to choose features before a model is trained."""
+    return S.screen_keys(training_rows(_samples(spark, tables_dir)))
+
+
 def vocabulary_of(samples: DataFrame) -> DataFrame:
     """The training vocabulary, stored once in the checkpoint folder: every later step reads it."""
     return checkpointed(S.feature_vocabulary(S.parse_kv_features(training_rows(samples))))

@@ -1,6 +1,7 @@
 """Calendar keys, ranking metrics and sparse samples on small rows built here."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,25 @@ def test_kv_parsing_vocabulary_and_vectors(spark):
     assert vec[2]["indices"] == [] and vec[3]["indices"] == [] and len(vec) == 4
 
 
+def test_screened_keys_match_dense_rows(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        pairs = {k: rng.choice(v) for k, v in {"neg": ["-1", "-2.5", "3"], "flat": ["0.00"], "all": ["1", "2", "1e2"], "text": ["abc"]}.items() if k == "all" or rng.random() < 0.4}
+        rows.append((i, " ".join(f"{k}:{v}" for k, v in pairs.items()), int(rng.random() < 0.3)))
+    df = spark.createDataFrame(rows + rows[:20], "row_id bigint, libsvm_feature string, label int")
+    got = {r["key"]: r for r in S.screen_keys(df).collect()}
+    assert got.keys() == {"neg", "flat", "all", "text"}
+    assert all((got[k]["samples"], got[k]["auc"], got[k]["ks"]) == (0, 0.0, -1.0) for k in ("flat", "text"))
+    for key in ("neg", "all"):
+        values = [(float(dict(t.split(":") for t in text.split(" ") if t).get(key, 0)), label) for _, text, label in rows]
+        pos, neg = ([v for v, label in values if label == want] for want in (1, 0))
+        auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / len(pos) / len(neg)
+        ks = max(0, *(sum(p >= v for p in pos) / len(pos) - sum(q >= v for q in neg) / len(neg) for v, _ in values))
+        assert (got[key]["auc"], got[key]["ks"]) == (pytest.approx(auc), pytest.approx(ks))
+        assert (got[key]["samples"], got[key]["positives"]) == (sum(v != 0 for v, _ in values), sum(p != 0 for p in pos))
+
+
 def test_strict_values_fail_on_text_for_known_keys_only(spark):
     df = spark.createDataFrame([(1, "a:abc z:oops")], "row_id bigint, libsvm_feature string")
     only_z = spark.createDataFrame([("a", 0)], "key string, idx int")

@@ -39,13 +39,13 @@ QUERIES.update({
     "month_end": calendar.month_end, "last_weekday_of_month": calendar.last_weekday_of_month,
     "period_end": calendar.period_end, "comparison_months": calendar.comparison_months,
     "month_calendar": calendar.month_calendar,
-    "roc_curve": metrics.roc_curve, "auc": metrics.auc, "segment_metrics": metrics.segment_metrics,
+    "roc_curve": metrics.roc_curve, "auc": metrics.auc, "ks": metrics.ks, "segment_metrics": metrics.segment_metrics,
     "macro_metrics": metrics.macro_metrics, "segment_metrics_monthly": metrics.segment_metrics_monthly,
     "model_eval_report": metrics.model_eval_report, "score_psi_job": metrics.score_psi_job,
     "parse_kv_features": model.parse_kv_features, "encode_kv_values": model.encode_kv_values,
     "feature_vocabulary": model.feature_vocabulary, "join_vocabulary": model.join_vocabulary,
     "sparse_vectors": model.sparse_vectors, "train_validation_split": model.train_validation_split,
-    "kv_key_stats": model.kv_key_stats,
+    "kv_key_stats": model.kv_key_stats, "kv_key_screening": model.kv_key_screening,
     "scan_text_lines": corpus.scan_text_lines, "tokenize_text": corpus.tokenize_text,
     "pack_token_blocks": corpus.pack_token_blocks, "causal_lm_labels": corpus.causal_lm_labels,
     "corpus_token_stats": corpus.corpus_token_stats, "corpus_job": corpus.corpus_job,
