@@ -26,7 +26,8 @@ def start_enrich_stream(
     prompts = stream_table(spark, prompts_dir, "prompt_inputs")
 
     def answer(batch: DataFrame, epoch: int) -> None:
-        result = enrich(requests_of(batch), transport).responses
+        # A replayed epoch finds the answers that it had already.
+        result = enrich(requests_of(batch), transport, store_path=f"{checkpoint}-answers/epoch={epoch:09d}").responses
         result.select([f.name for f in RESPONSE_SCHEMA.fields]).write.mode("overwrite").parquet(
             f"{store_path}/epoch={epoch:09d}"
         )

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.kv import KV_NUMBER
 from quillspark.functions.packed import SLOT_NUMBER
-from quillspark.operators.enrich import enrich
+from quillspark.operators.enrich import Transport, enrich
 from quillspark.operators.model import running_sums
 from quillspark.plans import drift, metrics, quantiles
 from quillspark.session import scratch_path
@@ -35,7 +35,7 @@ def test_segment_without_base_rows_keeps_its_months(spark):
     assert got == {("old", 202402, 0.0), ("new", 202402, None)}
 
 
-class AnswersAll:
+class AnswersAll(Transport):
     """A live endpoint made up for the test, which answers every request and counts its pauses."""
 
     live = True
