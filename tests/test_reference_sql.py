@@ -2,7 +2,7 @@
 
 import pytest
 
-from quillspark.plans import calendar, chat, corpus, drift, metrics, model, quantiles
+from quillspark.plans import calendar, chat, corpus, drift, metrics, model, quantiles, review
 from quillspark.streaming import drift_stream, enrich_stream
 from tests.oracle import assert_same_rows, sql_file
 
@@ -56,6 +56,8 @@ QUERIES.update({
     "psi_all_sources": drift.psi_all_sources, "top_drift_features": drift.top_drift_features,
     "psi_backfill": drift.psi_backfill, "psi_month_over_month": drift.psi_month_over_month,
     "quantile_backfill": quantiles.quantile_backfill, "snapshot_ingest": quantiles.snapshot_ingest,
+    "psi_report_history": review.psi_report_history, "quantile_edges_diff": review.quantile_edges_diff,
+    "score_lift_table": metrics.score_lift_table,
     "drift_stream": drift_stream.drift_stream, "llm_enrich_stream": enrich_stream.llm_enrich_stream,
 })
 
