@@ -19,6 +19,7 @@ from quillspark.operators.features import (
     width_table,
 )
 from quillspark.operators.quantiles import approx_edges, edges_from_value_counts, exact_edges
+from quillspark.operators.summaries import add_delivery, pooled_edges, read_summaries
 from quillspark.plans.common import DEFAULT_DS, DEFAULT_SOURCE, log, table
 from quillspark.session import bounded_broadcast, checkpointed, scratch_path
 from quillspark.sources import scans
@@ -270,6 +271,26 @@ def quantile_refresh_late_rows(
     return refreshed
 
 
+def pooled_quantile_job(
+    spark: SparkSession, tables_dir: str, first: int = 202401, last: int = 202406, store_path: str | None = None
+) -> DataFrame:
+    """Decile edges of every source over the months `first` to `last`, from stored summaries alone.
+
+    The rows loaded by the end of the last month are one delivery to the summary store, those loaded later
+    another, as in a run at that time and one that catches up. Sources without a single width are logged.
+    """
+    path = store_path or scratch_path(spark, "value_summaries")
+    rows = _snapshots(spark, tables_dir).where(F.col("ds").between(int(first), int(last)))
+    end = F.to_timestamp(F.lit(str(add_months_to_key(last, 1))), "yyyyMM").cast("timestamp_ntz")
+    in_time = F.coalesce(F.col("etl_time") < end, F.lit(True))
+    add_delivery(rows.where(in_time), path, f"by {last}")
+    add_delivery(rows.where(~in_time), path, f"after {last}")
+    edges, left_out = pooled_edges(read_summaries(spark, path).where(F.col("ds").between(int(first), int(last))))
+    for r in left_out.collect():
+        log.warning("pooled deciles of source %s left out: widths %s to %s", r["source"], r["least_width"], r["most_width"])
+    return edges
+
+
 def snapshot_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Load the raw snapshot, check every (ds, source) for one width and quarantine rows that break it.
 
