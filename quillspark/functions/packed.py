@@ -24,9 +24,10 @@ def slot_count(features: Column) -> Column:
 
 
 def slot_to_double(slot: Column) -> Column:
-    """A slot read as a decimal number, untruncated; NULL for junk or a missing slot."""
+    """A slot read as a decimal number, untruncated; NULL for junk, a missing slot or a number beyond double range."""
     trimmed = F.trim(slot, F.lit(" "))
-    return F.when(trimmed.rlike(SLOT_NUMBER), trimmed.try_cast("double"))
+    value = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(SLOT_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def slot_to_int(slot: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.functions.kv import ZERO_SPELLINGS, is_number, kv_key, kv_raw, kv_token, kv_value, malformed_tokens
+from quillspark.functions.packed import SLOT_NUMBER, split_slots
 from quillspark.operators.metrics import auc_ks_from_points, score_points
 from quillspark.operators.ordering import with_position
 from quillspark.session import bounded_broadcast, checkpointed
@@ -156,3 +157,16 @@ def screen_keys(training: DataFrame) -> DataFrame:
         F.sum(F.when(kept, F.col("pos")).otherwise(0)).alias("positives"),
     )
     return counts.join(auc_ks_from_points(checkpointed(points), ["key"]), "key")
+
+
+def packed_tokens(source: Column, features: Column) -> Column:
+    """`source_num{i}:value` for every slot of a packed string that is a number; none for NULL."""
+    slots = F.transform(split_slots(features), lambda s: F.trim(s, F.lit(" ")))
+    named = F.transform(slots, lambda s, i: F.when(s.rlike(SLOT_NUMBER), F.concat(source, F.lit("_num"), i.cast("string"), F.lit(":"), s)))
+    return F.array_compact(F.coalesce(named, F.array().cast("array<string>")))
+
+
+def join_tokens(order: Column, tokens: Column) -> Column:
+    """Aggregate: the groups' token lists in `order`, as one text with single spaces."""
+    lists = F.array_sort(F.collect_list(F.struct(order.alias("order"), tokens.alias("tokens"))))
+    return F.array_join(F.flatten(F.transform(lists, lambda x: x["tokens"])), " ")

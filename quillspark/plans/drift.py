@@ -39,7 +39,7 @@ from quillspark.plans.common import (
 )
 from quillspark.session import bounded_broadcast, checkpointed, scratch_path
 from quillspark.sources import scans
-from quillspark.sources.sinks import read_psi_report, sink_psi_report
+from quillspark.sources.sinks import read_psi_report, sink_bin_edges, sink_psi_report
 
 # Features per batch when a report is assembled from feature subsets.
 FEATURE_BATCH = 16
@@ -321,6 +321,44 @@ def psi_job(
     return back.where((F.col("ds") == F.lit(int(ds))) & (F.col("source") == F.lit(source_name)))
 
 
+def packed_score_drift_job(
+    spark: SparkSession,
+    tables_dir: str,
+    ds: int = DEFAULT_DS,
+    source_name: str = "mscore",
+    ds_start: int = DEFAULT_DS_START,
+    ds_len: int = DEFAULT_DS_LEN,
+    edges_path: str | None = None,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Drift of packed model scores, whose fractions count: fresh deciles of month `ds`, then the PSI of each later month.
+
+    The deciles are stored as the `(ds, source)` partition of the edge store and the rows as that of the
+    report; all other partitions stay. Fails before anything is written if the base month's rows
+    differ in width. The months are read once and reduced to counts per value. Returns the report partition.
+    """
+    comparisons = comparison_months(ds, ds_start, ds_len)
+    rows = scans.scan_feature_months(_snapshots(spark, tables_dir), [ds, *comparisons], source_name)
+    slots = checkpointed(slot_value_counts(rows, ["ds"], as_double=True))
+    base = slots.where(F.col("ds") == int(ds))
+    widths = sorted(r["w"] for r in base.where("w is not null").select("w").distinct().collect())
+    if len(widths) != 1:
+        raise FeatureWidthError(f"expected exactly one feature width, found {widths}")
+    wanted = spark.createDataFrame([(m, widths[0]) for m in [int(ds), *comparisons]], "ds bigint, width int")
+    counts = checkpointed(counts_at_width(slots, wanted, ["ds"]))
+    edges = checkpointed(edges_from_value_counts(counts.where(F.col("ds") == int(ds)), ["feature"], count_col="n", store=False))
+    runs = spark.createDataFrame([(int(ds), comparisons)], "base bigint, comparisons array<bigint>")
+    bins = edges.select(F.lit(int(ds)).cast("bigint").alias("base"), "feature", F.col("edges").alias("bins"))
+    report = checkpointed(_report_columns(D.psi_for_runs(counts, runs, bins), source_name))
+    sink_bin_edges(
+        edges.select(F.col("feature").alias("feature_index"), F.col("edges").alias("quantiles")),
+        edges_path or scratch_path(spark, "edge_store"), ds, source_name,
+    )
+    path = report_path or scratch_path(spark, "psi_report")
+    sink_psi_report(report, path)
+    return read_psi_report(spark, path).where((F.col("ds") == int(ds)) & (F.col("source") == source_name))
+
+
 def sink_psi_report_query(
     spark: SparkSession,
     tables_dir: str,

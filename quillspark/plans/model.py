@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.functions.dates import comparison_months
 from quillspark.operators import model as MD
 from quillspark.operators import sparse as S
-from quillspark.plans.common import table
+from quillspark.operators.drift import psi_for_runs, psi_label
+from quillspark.operators.features import width_histogram
+from quillspark.operators.metrics import auc_ks
+from quillspark.operators.quantiles import edges_from_value_counts
+from quillspark.plans.common import DEFAULT_DS_LEN, DEFAULT_DS_START, log, table
 from quillspark.plans.metrics import evaluation_report
 from quillspark.session import checkpointed, scratch_path
 
@@ -141,3 +146,66 @@ def model_job(
     stored = spark.read.schema("row_id bigint, test_type string, label int, score double").parquet(f"{out}/scores")
     evaluation_report(stored).write.mode("overwrite").parquet(f"{out}/report")
     return stored
+
+
+def model_decay_job(
+    spark: SparkSession, tables_dir: str, cutoff: int = 202412, seed: int = SEED, bundle_path: str | None = None, max_rounds: int | None = None
+) -> DataFrame:
+    """Train on the months up to `cutoff`, then AUC and KS of each later month, to decide when to retrain.
+
+    Every labelled row after the cutoff is scored, whatever its set or segment; repeats count. The model and its
+    vocabulary are saved together at `bundle_path`. Values that are not numbers are dropped.
+    """
+    samples = _samples(spark, tables_dir)
+    known = samples.where(F.col("ds") <= int(cutoff))
+    bundle, _held = MD.train_classifier(training_rows(known), vocabulary_of(known), seed=seed, max_rounds=max_rounds, strict=False)
+    bundle.save(bundle_path or scratch_path(spark, "model_bundle"))
+    later = samples.where((F.col("ds") > int(cutoff)) & F.col("label").isNotNull())
+    scored = checkpointed(MD.score_samples(bundle, later).select("ds", "label", "score"))
+    months = scored.groupBy("ds").agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("positives"))
+    return months.join(auc_ks(scored, ["ds"]), "ds").select("ds", "rows", "positives", "auc", "ks")
+
+
+def kv_drift_job(
+    spark: SparkSession, tables_dir: str, ds: int = 202407, ds_start: int = DEFAULT_DS_START, ds_len: int = DEFAULT_DS_LEN
+) -> DataFrame:
+    """PSI of every sparse key between month `ds` and each later month of the range, with deciles of month `ds`.
+
+    Copies of a sample count once. A sample without a key, or whose value drops out, is missing for it: these
+    are counted from the months' totals, never built. Keys without any value in these months have no rows.
+    """
+    comparisons = comparison_months(ds, ds_start, ds_len)
+    rows = _samples(spark, tables_dir).where(F.col("ds").isin([int(ds), *comparisons]))
+    totals = rows.select("ds", "row_id").distinct().groupBy("ds").agg(F.count("*").alias("total")).collect()
+    pairs = S.encode_kv_values(S.parse_kv_features(rows, keep=("ds",)), strict=False)
+    if not totals:
+        return spark.createDataFrame([], "key string, psi_between string, psi_score double")
+    present = checkpointed(pairs.groupBy(F.col("key").alias("feature"), "ds", "value").agg(F.count("*").alias("n")))
+    held = present.groupBy("feature", "ds").agg(F.sum("n").alias("held"))
+    months = F.array(*[F.struct(F.lit(r["ds"]).cast("bigint").alias("ds"), F.lit(r["total"]).alias("total")) for r in totals])
+    every = present.select("feature").distinct().select("feature", F.inline(months))
+    absent = every.join(held, ["feature", "ds"], "left").withColumn("n", F.col("total") - F.coalesce("held", F.lit(0)))
+    absent = absent.where("n > 0").select("feature", "ds", F.lit(None).cast("double").alias("value"), "n")
+    counts = checkpointed(present.unionByName(absent))
+    edges = edges_from_value_counts(counts.where(F.col("ds") == int(ds)), ["feature"], count_col="n", store=False)
+    runs = spark.createDataFrame([(int(ds), comparisons)], "base bigint, comparisons array<bigint>")
+    psi = psi_for_runs(counts, runs, edges.select(F.lit(int(ds)).cast("bigint").alias("base"), "feature", F.col("edges").alias("bins")))
+    return psi.select(F.col("feature").alias("key"), psi_label(int(ds), F.col("ds")).alias("psi_between"), F.col("psi").alias("psi_score"))
+
+
+def packed_samples_job(spark: SparkSession, tables_dir: str, ds: int = 202501) -> DataFrame:
+    """One sparse `key:value` sample per user from one month's packed features of all sources.
+
+    A user's latest row of a source counts. Sources whose rows differ in width are logged and add nothing.
+    """
+    rows = table(spark, tables_dir, "feature_snapshots").where(F.col("ds") == int(ds))
+    widths: dict[str, list] = {}
+    for r in width_histogram(rows, ["source"]).collect():
+        widths.setdefault(r["source"], []).append(r["width"])
+    for source, found in widths.items():
+        if len(found) > 1:
+            log.warning("samples of %s without source %s: widths %s", ds, source, sorted(found))
+    sound = F.col("source").isin([s for s, found in widths.items() if len(found) == 1])
+    usable = F.when(sound & F.col("features").isNotNull(), F.struct("etl_time", "features"))
+    latest = rows.groupBy("user_id", "source").agg(F.max(usable)["features"].alias("features"))
+    return latest.groupBy("user_id").agg(S.join_tokens(F.col("source"), S.packed_tokens(F.col("source"), F.col("features"))).alias("libsvm_feature"))

@@ -1,12 +1,16 @@
-"""Reviews of what earlier runs stored: drift reports that reached an alert level, edges that moved."""
+"""Reviews of what earlier runs stored: drift reports that reached an alert level, edges that moved, gaps to fill."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.plans.common import DEFAULT_DS, DEFAULT_SOURCE, table
+from quillspark.functions.dates import comparison_months
+from quillspark.functions.packed import feature_name, slot_count
+from quillspark.operators.drift import psi_label
+from quillspark.plans.common import DEFAULT_DS, DEFAULT_DS_LEN, DEFAULT_DS_START, DEFAULT_SOURCE, table
 from quillspark.plans.quantiles import compute_month_edges
+from quillspark.session import checkpointed
 
 # PSI from which a feature is worth a look, and from which its model should not be trusted.
 WARNING_PSI, ALERT_PSI = 0.1, 0.25
@@ -58,3 +62,39 @@ def quantile_edges_diff(spark: SparkSession, tables_dir: str, ds: int = DEFAULT_
     """Features of one month and source whose stored edges no longer fit its rows; nothing is written."""
     stored = table(spark, tables_dir, "quantile_edges").where((F.col("ds") == int(ds)) & (F.col("source_name") == source_name))
     return moved_edges(stored, compute_month_edges(table(spark, tables_dir, "feature_snapshots"), ds, source_name))
+
+
+def backfill_gaps(
+    snapshots: DataFrame, edges: DataFrame, reports: DataFrame, ds_start: int = DEFAULT_DS_START, ds_len: int = DEFAULT_DS_LEN
+) -> DataFrame:
+    """What a backfill has to do for each (source, ds) with snapshot rows: `width, bad_edges, missing_months`.
+
+    `bad_edges` counts the features without exactly one stored edge list, `missing_months` lists the later
+    months of the range that have rows but no complete stored report against ds. Both are NULL, as is
+    `width`, if the rows of the month differ in width. Snapshots are read once and reduced to their widths.
+    """
+    counted = checkpointed(snapshots.groupBy("source", "ds", slot_count(F.col("features")).alias("w")).count())
+    one = F.countDistinct("w") == 1
+    months = counted.groupBy("source", "ds").agg(F.when(one, F.max("w")).cast("int").alias("width"))
+    features = months.where("width is not null").select("source", "ds", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("i"))
+    features = features.select("source", "ds", feature_name(F.col("i")).alias("feature_index"))
+
+    part = ["source", "ds", "feature_index"]
+    lists = edges.where("quantiles is not null").select(F.col("source_name").alias("source"), "ds", "feature_index", "quantiles").distinct()
+    lists = lists.groupBy(*part).agg(F.count("*").alias("lists"))
+    bad = features.join(lists, part, "left").groupBy("source", "ds").agg(F.count_if(~F.col("lists").eqNullSafe(F.lit(1))).cast("int").alias("bad_edges"))
+
+    later = months.select("source", F.col("ds").alias("month")).where(F.col("month").isin(comparison_months(0, ds_start, ds_len)))
+    needed = features.join(later, "source").where("month > ds").withColumn("psi_between", psi_label(F.col("ds"), F.col("month")))
+    missing = needed.join(reports.select(*part, "psi_between").distinct(), [*part, "psi_between"], "left_anti")
+    missing = missing.groupBy("source", "ds").agg(F.sort_array(F.collect_set("month")).alias("missing"))
+    complete = F.when(F.col("width").isNotNull(), F.coalesce("missing", F.array().cast("array<bigint>")))
+    return months.join(bad, ["source", "ds"], "left").join(missing, ["source", "ds"], "left").select(
+        "source", "ds", "width", "bad_edges", complete.alias("missing_months")
+    )
+
+
+def drift_gap_report(spark: SparkSession, tables_dir: str, ds_start: int = DEFAULT_DS_START, ds_len: int = DEFAULT_DS_LEN) -> DataFrame:
+    """Missing and unusable stored edges and reports per source and month."""
+    tables = (table(spark, tables_dir, t) for t in ("feature_snapshots", "quantile_edges", "psi_reports"))
+    return backfill_gaps(*tables, ds_start, ds_len)
