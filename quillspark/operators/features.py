@@ -42,11 +42,6 @@ def check_single_width(df: DataFrame) -> int:
     return int(hist[0][0])
 
 
-def sampled_width_check(df: DataFrame, sample_rows: int = 1000) -> int:
-    """The width check run on at most `sample_rows` rows, as a quick guard before a long job."""
-    return check_single_width(df.limit(sample_rows))
-
-
 def modal_width(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Per group, the slot count shared by most non-NULL rows; ties go to the smaller count."""
     hist = width_histogram(df, group_cols)

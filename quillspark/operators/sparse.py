@@ -24,33 +24,17 @@ def distinct_samples(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
-# Key of the marker row every sample emits, so samples without pairs survive grouping. Keys never
-# contain a space (the token separator), so it matches no real key.
-NO_KEY = " "
-
-
-def _tokens(df: DataFrame, id_col: str, text_col: str, keep: tuple = (), marker: bool = False) -> DataFrame:
-    exploded = df.select(id_col, *keep, F.posexplode(F.split(F.col(text_col), " ", -1)).alias("pos", "tok"))
-    pairs = exploded.where(kv_token(F.col("tok"))).select(
-        id_col, *keep, "pos", kv_key(F.col("tok")).alias("key"), kv_raw(F.col("tok")).alias("raw")
-    )
-    if marker:
-        marks = df.select(id_col, *keep, F.lit(-1).alias("pos"), F.lit(NO_KEY).alias("key"), F.lit(None).cast("string").alias("raw"))
-        pairs = pairs.unionByName(marks)
-    return pairs
-
-
 def parse_kv_features(
-    df: DataFrame, id_col: str = "row_id", text_col: str = "libsvm_feature", keep: tuple = (), marker: bool = False
+    df: DataFrame, id_col: str = "row_id", text_col: str = "libsvm_feature", keep: tuple = ()
 ) -> DataFrame:
     """One row per (sample, key) with the raw value of the key's last occurrence.
 
     Tokens are split on every single space; those with exactly one colon are pairs. Grouping by
     (sample, key) both applies "last repeat wins" and drops the copies of repeated samples, in one
-    shuffle with map-side combining. NULL or empty strings give no rows (only a marker row when
-    `marker` is set).
+    shuffle with map-side combining. NULL or empty strings give no rows.
     """
-    pairs = _tokens(df, id_col, text_col, keep, marker)
+    tokens = df.select(id_col, *keep, F.posexplode(F.split(F.col(text_col), " ", -1)).alias("pos", "tok")).where(kv_token(F.col("tok")))
+    pairs = tokens.select(id_col, *keep, "pos", kv_key(F.col("tok")).alias("key"), kv_raw(F.col("tok")).alias("raw"))
     return pairs.groupBy(id_col, *keep, "key").agg(F.max_by("raw", "pos").alias("raw"))
 
 
@@ -64,13 +48,15 @@ def encode_kv_values(pairs: DataFrame, strict: bool = True) -> DataFrame:
 
 def feature_vocabulary(pairs: DataFrame) -> DataFrame:
     """Distinct keys in code-point order, numbered from 0 without gaps: `(key, idx)`."""
-    keys = pairs.where(F.col("key") != F.lit(NO_KEY)).select("key").distinct()
-    return with_position(keys, ["key"], out_col="idx").select("key", F.col("idx").cast("int").alias("idx"))
+    return with_position(pairs.select("key").distinct(), ["key"], out_col="idx").select("key", F.col("idx").cast("int").alias("idx"))
 
 
 def _known(samples: DataFrame, vocabulary: DataFrame, id_col: str, keep: tuple) -> DataFrame:
-    pairs = parse_kv_features(samples, id_col, keep=keep, marker=True)
-    return pairs.join(bounded_broadcast(vocabulary, VOCAB_BROADCAST_ROWS), "key", "left")
+    """The samples' pairs with their `idx`, and a row without pair for each sample, so that none is lost."""
+    pairs = parse_kv_features(samples, id_col, keep=keep)
+    known = pairs.join(bounded_broadcast(vocabulary, VOCAB_BROADCAST_ROWS), "key").select(id_col, *keep, "idx", "raw")
+    every = samples.select(id_col, *keep, F.lit(None).cast("int").alias("idx"), F.lit(None).cast("string").alias("raw"))
+    return known.unionByName(every)
 
 
 def join_vocabulary(samples: DataFrame, vocabulary: DataFrame, id_col: str = "row_id") -> DataFrame:

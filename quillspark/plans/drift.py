@@ -23,7 +23,6 @@ from quillspark.operators.features import (
     expand_feature_columns as _expand,
     long_features,
     modal_widths_of,
-    sampled_width_check as _sampled_width,
     slot_value_counts,
     width_histogram,
     width_table,
@@ -127,10 +126,9 @@ def sampled_width_check(
     """
     months = [ds, *comparison_months(ds, ds_start, ds_len)]
     rows = scans.scan_feature_months(_snapshots(spark, tables_dir), months, source)
-    _sampled_width(rows, sample_rows)
-    return width_histogram(rows.limit(sample_rows)).select(
-        F.col("width").cast("int"), F.col("rows").cast("bigint")
-    )
+    sample = checkpointed(rows.select("features").limit(sample_rows))
+    check_single_width(sample)
+    return width_histogram(sample).select(F.col("width").cast("int"), F.col("rows").cast("bigint"))
 
 
 def width_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,15 +270,15 @@ def union_psi_batches(
 ):
     """The PSI report assembled from feature batches of `batch` features, concatenated.
 
-    Batches share one scan plan each; the result equals the single-pass report row for row.
+    The months are read and binned once, for all batches; the result equals the single-pass report row for row.
     """
     inp = _inputs(spark, tables_dir, ds, source, ds_start, ds_len)
+    counts = checkpointed(inp.counts())
     parts = []
     for start in range(0, inp.width, batch):
         names = [f"num{i}" for i in range(start, min(start + batch, inp.width))]
-        long = inp.long.where(F.col("feature").isin(names))
-        edges = inp.edges.where(F.col("feature").isin(names))
-        parts.append(D.psi_report(long, edges, inp.ds, inp.comparisons))
+        terms = D.psi_terms(D.bin_shares(counts.where(F.col("feature").isin(names))), inp.ds, inp.comparisons)
+        parts.append(D.unpivot_psi(D.psi_by_feature(terms), inp.ds))
     return reduce(DataFrame.unionAll, parts)
 
 

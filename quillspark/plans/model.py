@@ -129,10 +129,12 @@ def score_rows(
 
 def model_job(
     spark: SparkSession, tables_dir: str, seed: int = SEED, out_path: str | None = None,
-    strict: bool = False, max_rounds: int | None = None,
+    strict: bool = True, max_rounds: int | None = None,
 ) -> DataFrame:
     """Train, save the bundle, score the evaluation rows and write their AUC/KS report.
 
+    Values that are not numbers fail the job, unless `strict` is off.
+
     Returns the scored evaluation rows (repeats kept). The bundle is at `<out>/bundle`, the
     scores at `<out>/scores` and the segment and macro report at `<out>/report`.
     """
@@ -148,6 +150,11 @@ def model_job(
     return stored
 
 
+def model_job_dropping_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`model_job` for samples with values that are not numbers, which are dropped."""
+    return model_job(spark, tables_dir, strict=False)
+
+
 def model_decay_job(
     spark: SparkSession, tables_dir: str, cutoff: int = 202412, seed: int = SEED, bundle_path: str | None = None, max_rounds: int | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Boosted-tree training on the sample table: held-out quality, reload and round choice."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quillspark.operators import metrics as M
@@ -72,3 +73,21 @@ def test_boosting_goes_on_until_patience_ends_it(spark, monkeypatch):
     vocab = spark.createDataFrame([("a", 0)], "key string, idx int")
     assert MD.train_classifier(df, vocab)[0].rounds == 350
     assert MD.train_classifier(df, vocab, max_rounds=120)[0].rounds == 120
+
+
+def test_job_stores_bundle_scores_and_report(spark, sf, tmp_path):
+    out = str(tmp_path / "out")
+    scored = plans.model_job(spark, sf, out_path=out, strict=False, max_rounds=4)
+    evals = read_table(spark, sf, "kv_samples").where("sample_set = 'eval'")
+    assert scored.count() == evals.count() and M.auc_ks(scored).first()["auc"] > 0.6
+    report = spark.read.parquet(f"{out}/report").collect()
+    assert {r.test_type for r in report} == {r.test_type for r in evals.where("label is not null").select("test_type").distinct().collect()} | {None}
+    again = MD.score_samples(MD.ModelBundle.load(spark, f"{out}/bundle"), evals).select(*scored.columns)
+    assert sorted(map(str, again.collect())) == sorted(map(str, scored.collect()))
+    rounds = plans.early_stopping_rounds(spark, sf, max_rounds=3).collect()
+    assert [r.round for r in rounds] == [1, 2, 3] and sum(r.chosen for r in rounds) == 1
+
+
+def test_text_values_fail_the_job_by_default(spark, sf):
+    with pytest.raises(Exception, match="sparse value is not a number"):
+        plans.model_job(spark, sf, max_rounds=1)
