@@ -7,13 +7,14 @@ the mean of its windows, weighted by their bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quillspark.llm.folds import held_out
 from quillspark.llm.word_hashes import slices
@@ -130,11 +131,17 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> ByteNe
     random place of its text. None if no row has both a text and a language.
     """
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW_BYTES // 2, F.lit(1)))
-    rows = (
-        docs.where("lang is not null and length(text) > 0")
-        .select("lang", F.xxhash64("doc_id").alias("place"), F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("text"))
-        .orderBy("place").limit(training_rows).collect()
+    candidates = docs.where("lang is not null and length(text) > 0").select(
+        "lang", F.xxhash64("doc_id").alias("place"), F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("text")
     )
+    # Only hashes below a limit that leaves about twice the wanted rows are sorted, however large the table is.
+    share = 2 * training_rows / max(1, docs.where("lang is not null").count())
+    while True:
+        near = candidates.where(F.col("place") < int(2**64 * share) - 2**63) if share < 1 else candidates
+        rows = near.orderBy("place").limit(training_rows).collect()
+        if len(rows) == training_rows or share >= 1:
+            break
+        share *= 4
     if not rows:
         return None
     network = ByteNetwork(sorted({r.lang for r in rows}))
@@ -144,8 +151,8 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> ByteNe
     return network
 
 
-def identify_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of every row of `docs`, which has doc_id and text.
+def identify_language(docs: DataFrame, network: ByteNetwork | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep`, lang_pred and score (0 to 1) of every row of `docs`, which has text.
 
     Null texts and texts without a letter get `und` with score 0, as do all texts if there is no
     network. Whole texts count, however long; repeated rows stay repeated.
@@ -162,11 +169,13 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
                 names[known] = np.array(network.languages, object)[votes.argmax(axis=1)]
                 scores[known] = np.minimum(votes.max(axis=1) / votes.sum(axis=1), 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"]
+                [*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(scores)], names=[*keep, "lang_pred", "score"]
             )
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", has_letter.alias("has_letter")).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+    kept = docs.select(*keep)
+    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.select(*dict.fromkeys([*keep, "text"]), has_letter.alias("has_letter")).mapInArrow(predict, schema)
 
 
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
