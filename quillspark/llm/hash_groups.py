@@ -1,6 +1,6 @@
 """Finds what equal 64-bit hashes have in common, with packed rows instead of a row per hash.
 
-A task gathers the hashes of some millions of words, settles what it can among them, and sends
+A task gathers the hashes of some hundred thousand words, settles what it can among them, and sends
 on only what other tasks may need. Entries travel as binary columns, one row per task and hash
 range, with the bytes of equal significance side by side, so that Spark's compression removes
 the constant ones. However many rows share a hash, each gathering sends a hash's entries of one
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 PACKED = "part int, hash binary, doc binary, place binary, settled boolean"
 PLACES = "doc_id bigint, places binary"
-# Words whose hashes a task gathers before it settles and sends them.
-GATHERED = 1 << 21
+# Words whose hashes a task gathers before it settles and sends them. Each takes about 150 bytes meanwhile, and workers keep some of that.
+GATHERED = 1 << 18
 
 
 def pack(values: np.ndarray) -> bytes:
