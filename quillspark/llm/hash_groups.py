@@ -19,6 +19,8 @@ PACKED = "part int, hash binary, doc binary, place binary, settled boolean"
 PLACES = "doc_id bigint, places binary"
 # Words whose hashes a task gathers before it settles and sends them. Each takes about 150 bytes meanwhile, and workers keep some of that.
 GATHERED = 1 << 18
+# The same where most hashes are sent on, which larger portions compress better.
+GATHERED_PLACES = 1 << 21
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -91,6 +93,7 @@ def group_extremes(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
 def places_of(
     df: DataFrame,
     entries: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]],
+    ranges: int,
     anchor_every: int | None = None,
 ) -> DataFrame:
     """Places of documents whose hash other documents have too, as one (doc_id, places) row a document.
@@ -98,18 +101,19 @@ def places_of(
     Without `anchor_every`: the places whose hash also occurs in a document with a smaller id.
     With it: places whose hash is at an anchor, a place divisible by `anchor_every`, of one of at
     least two documents that have it; hashes that one task finds in several documents count in
-    any case. `places` holds int32 values.
+    any case. `places` holds int32 values. What is found travels in one row per hash range and each of
+    `ranges` groups of documents, whose number should follow that of the documents.
     """
     parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, docs, places in gathered(entries(batches)):
+        for hashes, docs, places in gathered(entries(batches), GATHERED_PLACES):
             order, _, least, greatest = group_extremes(hashes, docs)
             own = docs[order]
             found = least < greatest if anchor_every else own > least
             if found.any():
                 hit = order[found]
-                part = (docs[hit] % parts).astype(np.int32)
+                part = (docs[hit] % ranges).astype(np.int32)
                 yield packed_batch(part, np.zeros(len(hit), np.uint8), docs[hit], places[hit], True)
             # In document order, so that the packed bytes repeat.
             sent = np.sort(order[own == least])
@@ -136,7 +140,7 @@ def places_of(
             docs.append(d[order[found]])
             places.append(p[order[found]])
         d, p = np.concatenate(docs), np.concatenate(places)
-        return pa.Table.from_batches([packed_batch((d % parts).astype(np.int32), np.zeros(len(d), np.uint8), d, p, True)])
+        return pa.Table.from_batches([packed_batch((d % ranges).astype(np.int32), np.zeros(len(d), np.uint8), d, p, True)])
 
     def collect(table: pa.Table) -> pa.Table:
         columns = (("doc", np.int64), ("place", np.int32))

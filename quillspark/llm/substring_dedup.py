@@ -20,6 +20,8 @@ from quillspark.llm.word_hashes import WHITE_SPACE, byte_table, hash_words, slic
 
 WINDOW_WORDS = 13
 WORDS = byte_table(WHITE_SPACE)
+# Documents whose repeated places are gathered in one task at once.
+GATHERED_DOCS = 10_000
 RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint"
 
 
@@ -87,7 +89,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def with_hits(places: DataFrame, how: str) -> DataFrame:
         return known.join(places, "doc_id", how).select("doc_id", "text", F.col("places").alias("hits"))
 
-    repeated = places_of(with_hits(places_of(known, blocks, anchor_every=block), "inner"), windows)
+    ranges = 1 + known.count() // GATHERED_DOCS
+    repeated = places_of(with_hits(places_of(known, blocks, ranges, anchor_every=block), "inner"), windows, ranges)
     unknown = docs.where("doc_id is null").withColumn("hits", F.lit(None).cast("binary"))
     return with_hits(repeated, "left").unionByName(unknown).mapInArrow(cut, RESULT)
 
