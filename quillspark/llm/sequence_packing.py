@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.llm.components import stored
 from quillspark.llm.ngram_join import similar_documents
 from quillspark.llm.token_records import encoded, tokenizer_definition
 from quillspark.session import checkpointed
@@ -134,4 +135,6 @@ def cluster_near_copies(lengths: DataFrame, docs: DataFrame) -> DataFrame:
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens, near copies in different ones."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_sequences(cluster_near_copies(token_lengths(docs, tokenizer_definition()), docs))
+    # Stored at once, so that no later step encodes the texts again.
+    lengths = stored(token_lengths(docs, tokenizer_definition()))
+    return pack_sequences(cluster_near_copies(lengths, docs))
