@@ -1,4 +1,4 @@
-"""Streaming reads of the input tables: new Parquet files of a table arrive in its folder."""
+"""Streaming reads of the input tables: a table's Parquet files arrive beside or inside its folder."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from quillspark.sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named `<name>*.parquet` in `tables_dir` with the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream what is named `<name>*.parquet` in `tables_dir`, files or folders of files, with the table's schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir}/{name}*.parquet")
