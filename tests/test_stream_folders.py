@@ -1,5 +1,7 @@
 """Streams over tables that are folders of several files."""
 
+from datetime import datetime
+
 from quillspark.sources.tables import SCHEMAS
 from quillspark.streaming import corpus_stream, drift_stream, enrich_stream
 
@@ -13,3 +15,12 @@ def test_corpus_stream_reads_a_folder_of_files(spark, tmp_path):
     _store(spark, tmp_path, "token_vocab", [("a", 7)], 1)
     blocks = corpus_stream.corpus_stream_pack(spark, str(tmp_path)).orderBy("block_no").collect()
     assert [b["input_ids"] for b in blocks] == [([1] + [7] * 15) * 2] * 4
+
+
+def test_drift_stream_reads_a_folder_of_files(spark, tmp_path):
+    loaded = datetime(2024, 3, 1)
+    rows = [(u, str(u), ds, "app", loaded) for ds, users in ((202401, 40), (202402, 20)) for u in range(users)]
+    _store(spark, tmp_path, "feature_snapshots", rows)
+    _store(spark, tmp_path, "quantile_edges", [("num0", [10.0 * k for k in range(1, 10)], 202401, "app")], 1)
+    report = drift_stream.drift_stream(spark, str(tmp_path), 202401, "app").collect()
+    assert [(r["feature_index"], r["psi_between"]) for r in report] == [("num0", "psi_202401_202402")]
