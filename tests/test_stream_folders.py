@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
+import pytest
+
 from quillspark.sources.tables import SCHEMAS
 from quillspark.streaming import corpus_stream, drift_stream, enrich_stream
 
 
-def _store(spark, root, name, rows, files=3):
-    spark.createDataFrame(rows, SCHEMAS[name]).repartition(files).write.parquet(f"{root}/{name}.parquet")
+def _store(spark, root, name, rows, files=3, by=()):
+    spark.createDataFrame(rows, SCHEMAS[name]).repartition(files).write.partitionBy(*by).parquet(f"{root}/{name}.parquet")
 
 
 def test_corpus_stream_reads_a_folder_of_files(spark, tmp_path):
@@ -17,10 +19,11 @@ def test_corpus_stream_reads_a_folder_of_files(spark, tmp_path):
     assert [b["input_ids"] for b in blocks] == [([1] + [7] * 15) * 2] * 4
 
 
-def test_drift_stream_reads_a_folder_of_files(spark, tmp_path):
+@pytest.mark.parametrize("by", [(), ("ds",)])
+def test_drift_stream_reads_a_folder_of_files(spark, tmp_path, by):
     loaded = datetime(2024, 3, 1)
     rows = [(u, str(u), ds, "app", loaded) for ds, users in ((202401, 40), (202402, 20)) for u in range(users)]
-    _store(spark, tmp_path, "feature_snapshots", rows)
+    _store(spark, tmp_path, "feature_snapshots", rows, by=by)
     _store(spark, tmp_path, "quantile_edges", [("num0", [10.0 * k for k in range(1, 10)], 202401, "app")], 1)
     report = drift_stream.drift_stream(spark, str(tmp_path), 202401, "app").collect()
     assert [(r["feature_index"], r["psi_between"]) for r in report] == [("num0", "psi_202401_202402")]
