@@ -29,10 +29,11 @@ def test_drift_stream_reads_a_folder_of_files(spark, tmp_path, by):
     assert [(r["feature_index"], r["psi_between"]) for r in report] == [("num0", "psi_202401_202402")]
 
 
-def test_enrich_stream_reads_a_folder_of_files(spark, tmp_path):
+@pytest.mark.parametrize("by", [(), ("ds",)])
+def test_enrich_stream_reads_a_folder_of_files(spark, tmp_path, by):
     # Prompts and replies are made up for the test.
     reply = '{"choices": [{"message": {"content": "yes"}}]}'
-    _store(spark, tmp_path, "prompt_inputs", [(i, f"question {i}", 202401) for i in range(6)])
+    _store(spark, tmp_path, "prompt_inputs", [(i, f"question {i}", 202401) for i in range(6)], by=by)
     _store(spark, tmp_path, "chat_call_log", [(i, 1, 200, reply, datetime(2024, 1, 1)) for i in range(6)])
     answers = enrich_stream.llm_enrich_stream(spark, str(tmp_path)).collect()
     assert sorted((r["prompt_id"], r["response"], r["status"]) for r in answers) == [(i, "yes", "ok") for i in range(6)]
