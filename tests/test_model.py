@@ -75,6 +75,32 @@ def test_boosting_goes_on_until_patience_ends_it(spark, monkeypatch):
     assert MD.train_classifier(df, vocab, max_rounds=120)[0].rounds == 120
 
 
+def test_boosting_rounds_run_in_one_task_a_core(spark, monkeypatch):
+    seen = []
+
+    class Classifier:
+        def __init__(self, rounds, seed):
+            pass
+
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(MD, "_classifier", Classifier)
+    monkeypatch.setattr(MD, "round_auc", lambda model, held: [0.5])
+    df = spark.createDataFrame([(i, "a:1", i % 2) for i in range(100)], "row_id bigint, libsvm_feature string, label int")
+    vocab = spark.createDataFrame([("a", 0)], "key string, idx int")
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 5 * cores)
+    try:
+        _, held = MD.train_classifier(df, vocab, max_rounds=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen == [(cores, 100 - held.count())]
+    # Large samples take more tasks than there are cores.
+    assert MD.in_boosting_tasks(df, 2 * cores, MD.TASK_VALUES).rdd.getNumPartitions() == 2 * cores
+
+
 def test_job_stores_bundle_scores_and_report(spark, sf, tmp_path):
     out = str(tmp_path / "out")
     scored = plans.model_job(spark, sf, out_path=out, strict=False, max_rounds=4)
