@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from quillspark.llm import ngram_join
 from quillspark.llm.ngram_join import drop_distant, set_keys, similar_documents
 
 
@@ -22,3 +23,25 @@ def test_fine_counts_drop_unrelated_long_texts_and_keep_similar_ones(spark):
     assert kept == [(3, 2), (5, 4)]
     groups = {r["doc_id"]: r["component_id"] for r in similar_documents(docs).collect()}
     assert groups == {0: 0, 1: 1, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
+def test_pairs_of_a_shingle_stay_few_when_there_are_many_shingles(spark, monkeypatch):
+    limits = []
+
+    def links_of(df, entries, limit):
+        limits.append(limit)
+        return found(df, entries, limit)
+
+    found = ngram_join.links_of
+    monkeypatch.setattr(ngram_join, "links_of", links_of)
+    monkeypatch.setattr(ngram_join, "FREQUENT_SHINGLES", 20)
+    # 40 unrelated texts and their near copies, then 12 copies of one text with another last word each.
+    texts = [" ".join(f"t{i % 40}w{k}" for k in range(60)) + f" e{i}" for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    expected = {i: i % 40 for i in range(80)}
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(docs).collect()} == expected
+    more = spark.createDataFrame([(100 + i, " ".join(f"v{k}" for k in range(300)) + f" e{i}") for i in range(12)], docs.schema)
+    expected |= {100 + i: 100 for i in range(12)}
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(docs.union(more)).collect()} == expected
+    # No shingle is in many texts at first; then more are in 12 of them than tasks are told of.
+    assert limits == [ngram_join.FREQUENT_DOCS, 12]
