@@ -335,11 +335,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     # Of equal sets one document is compared for all.
     keys = ["key1", "key2", "n_shingles"]
-    equal = checkpointed(own.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    twins = checkpointed(own.join(equal, keys).select("doc_id", "first", "copies"))
+    equal = stored(own.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    twins = stored(own.join(equal, keys).select("doc_id", "first", "copies"))
     members = groups.join(twins, "doc_id", "left").where("first is null or first = doc_id").select("doc_id", "component", F.coalesce("copies", F.lit(1)).alias("copies"))
-    members = checkpointed(members.join(own.select("doc_id", "n_shingles"), "doc_id"))
-    found = checkpointed(_compare(known, members, size, percent))
+    members = stored(members.join(own.select("doc_id", "n_shingles"), "doc_id"))
+    found = stored(_compare(known, members, size, percent))
 
     linked = connected_components(found)
     counts = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -369,7 +369,7 @@ def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
         upward = group.orderBy("size_class").rangeBetween(Window.unboundedPreceding, step)
         return F.coalesce(F.sum("weight").over(upward), F.lit(0.0))
 
-    classes = checkpointed(classes.select(
+    classes = stored(classes.select(
         "component", "size_class", "weight", weight_up_to(-2).alias("from"), weight_up_to(-1).alias("start"), weight_up_to(1).alias("to"),
         (F.sum("weight").over(group) <= 1).alias("alone"), F.sum("n").over(group).alias("n"),
     ).where("n > 1"))
