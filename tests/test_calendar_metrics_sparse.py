@@ -89,6 +89,27 @@ def test_kv_parsing_vocabulary_and_vectors(spark):
     assert vec[2]["indices"] == [] and vec[3]["indices"] == [] and len(vec) == 4
 
 
+def test_vectors_are_grouped_without_sorting_texts(spark):
+    rows = [(1, "a:abc a:2 b:1"), (1, "a:abc a:2 b:1"), (2, "a:2 a:-0 z:1"), (None, "b:3"), (3, None)]
+    df = spark.createDataFrame(rows, "row_id bigint, libsvm_feature string")
+    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "key string, idx int")
+    vectors = S.sparse_vectors(df, vocab)
+    assert "SortAggregate" not in vectors._jdf.queryExecution().executedPlan().toString()
+    # Only the last repeat of a key counts, also where an earlier one is no number.
+    want = {1: ([0, 1], [2.0, 1.0]), 2: ([], []), None: ([1], [3.0]), 3: ([], [])}
+    for found in (vectors, S.sparse_vectors(df, vocab, strict=True)):
+        assert {r["row_id"]: (r["indices"], r["values"]) for r in found.collect()} == want
+    pairs = {r["row_id"]: [tuple(p) for p in r["pairs"]] for r in S.join_vocabulary(df, vocab).collect()}
+    assert pairs == {1: [(0, "2"), (1, "1")], 2: [(0, "-0")], None: [(1, "3")], 3: []}
+
+
+def test_vocabulary_is_numbered_over_several_ranges(spark, monkeypatch):
+    monkeypatch.setattr(S, "RANGE_KEYS", 10)
+    df = spark.createDataFrame([(f"f{i}:1 f{i % 7}:2",) for i in range(60)], "libsvm_feature string")
+    found = S.feature_vocabulary(S.kv_pairs(df, keep=())).orderBy("idx").collect()
+    assert [(r["key"], r["idx"]) for r in found] == [(k, i) for i, k in enumerate(sorted(f"f{i}" for i in range(60)))]
+
+
 def test_screened_keys_match_dense_rows(spark):
     rng = random.Random(4)
     rows = []
